@@ -113,36 +113,54 @@ _SUM_SCHEMA = T.StructType(
 )
 
 
-def _expand(z: np.ndarray, slots: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Rows as dense model vectors: z-scores, then one 0/1 column per (label, slot) code."""
-    onehot = np.zeros((len(z), len(codes)), dtype=np.float64)
+# Pairs recomputed per step of the exact near-pair pass: bounds task memory.
+_CHUNK_PAIRS = 1 << 20
+# A squared distance below this share of the two squared norms is recomputed
+# exactly; above it the product form is accurate to about 1e-9.
+_NEAR_SHARE = 1e-6
+
+
+def _onehot(slots: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """0/1 matrix with one column per (feature, slot) code; unseen slots (-1) stay all zero."""
+    out = np.zeros((len(slots), len(codes)), dtype=np.float64)
     for f in range(slots.shape[1]):
         seen = slots[:, f] >= 0
-        key = f * (1 << 32) + slots[:, f]
-        cols = np.searchsorted(codes, key)
-        onehot[np.flatnonzero(seen), cols[seen]] = 1.0
-    return np.hstack([z, onehot])
+        cols = np.searchsorted(codes, f * (1 << 32) + slots[:, f])
+        out[np.flatnonzero(seen), cols[seen]] = 1.0
+    return out
+
+
+def _exact_sq(src_z, src_slots, dst_z, dst_slots, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Squared distances of the pairs (i, j), from direct differences."""
+    dz = src_z[i] - dst_z[j]
+    a, b = src_slots[i], dst_slots[j]
+    cat = np.where(a == b, 0.0, np.where((a >= 0) & (b >= 0), 2.0, 1.0)).sum(axis=1)
+    return (dz * dz).sum(axis=1) + cat
 
 
 def _pairwise(src_z, src_slots, dst_z, dst_slots) -> np.ndarray:
     """Euclidean distances between encoded rows (z-scores plus one-hot blocks).
 
-    The one-hot blocks are expanded over the (label, slot) codes present in
-    the two blocks only, so two categories differ by 2 in squared distance,
-    an unseen value (slot -1) by 1 against a seen one. Both blocks are
-    centred first, which keeps the dot-product form of the distance precise.
+    The one-hot blocks are expanded over the (feature, slot) codes present
+    in the two blocks only, so two categories differ by 2 in squared
+    distance, an unseen value (slot -1) by 1 against a seen one. Distances
+    come from one matrix product, |a|^2 + |b|^2 - 2 a.b, after centring the
+    z-scores; pairs whose result is tiny against their norms, where that
+    form cancels, are recomputed from direct differences, so equal rows are
+    exactly 0 apart.
     """
-    codes = []
-    for f in range(src_slots.shape[1]):
-        both = np.concatenate([src_slots[:, f], dst_slots[:, f]])
-        codes.append(f * (1 << 32) + np.unique(both[both >= 0]))
+    codes = [f * (1 << 32) + np.unique(np.concatenate([src_slots[:, f], dst_slots[:, f]])) for f in range(src_slots.shape[1])]
     codes = np.unique(np.concatenate(codes)) if codes else np.zeros(0, dtype=np.int64)
-    a = _expand(src_z, src_slots, codes)
-    b = _expand(dst_z, dst_slots, codes)
-    centre = (a.sum(axis=0) + b.sum(axis=0)) / (len(a) + len(b))
-    a -= centre
-    b -= centre
-    sq = np.sum(a * a, axis=1)[:, None] + np.sum(b * b, axis=1)[None, :] - 2.0 * (a @ b.T)
+    centre = (src_z.sum(axis=0) + dst_z.sum(axis=0)) / (len(src_z) + len(dst_z))
+    a = np.hstack([src_z - centre, _onehot(src_slots, codes)])
+    b = np.hstack([dst_z - centre, _onehot(dst_slots, codes)])
+    na = np.sum(a * a, axis=1)
+    nb = np.sum(b * b, axis=1)
+    sq = na[:, None] + nb[None, :] - 2.0 * (a @ b.T)
+    i, j = np.nonzero(sq < _NEAR_SHARE * (na[:, None] + nb[None, :]))
+    for lo in range(0, len(i), _CHUNK_PAIRS):
+        ii, jj = i[lo : lo + _CHUNK_PAIRS], j[lo : lo + _CHUNK_PAIRS]
+        sq[ii, jj] = _exact_sq(src_z, src_slots, dst_z, dst_slots, ii, jj)
     np.maximum(sq, 0.0, out=sq)
     return np.sqrt(sq, out=sq)
 
