@@ -15,9 +15,13 @@ def _col(c: str | Column) -> Column:
 
 
 def utrim(c: str | Column) -> Column:
-    """Strip leading and trailing Unicode white space; NULL stays NULL."""
-    ws = config.WHITESPACE_CLASS
-    return F.regexp_replace(_col(c), f"^{ws}+|{ws}+$", "")
+    """Strip leading and trailing Unicode white space; NULL stays NULL.
+
+    A character-set trim, not a regular expression: it stops at the first
+    character outside the set on each side, so long texts cost no more than
+    their padding.
+    """
+    return F.btrim(_col(c), F.lit(config.WHITESPACE_CHARS))
 
 
 def blank_to_unknown(c: str | Column) -> Column:
