@@ -106,6 +106,7 @@ def inertia(labelled: DataFrame, cluster_col: str = "cluster") -> DataFrame:
 _SUM_SCHEMA = T.StructType(
     [
         T.StructField("rid", T.LongType()),
+        T.StructField("labelling", T.IntegerType()),
         T.StructField("target_cluster", T.IntegerType()),
         T.StructField("dist_sum", T.DoubleType()),
         T.StructField("cnt", T.LongType()),
@@ -166,6 +167,11 @@ def _pairwise(src_z, src_slots, dst_z, dst_slots) -> np.ndarray:
 
 
 def _block_sums(src: pd.DataFrame, dst: pd.DataFrame) -> pd.DataFrame:
+    """Per source row, labelling and target cluster: distance sum and count over the target block.
+
+    The distance block is computed once and reduced for every labelling of
+    the ``labels`` arrays, so scoring several labellings costs one pass.
+    """
     if src.empty or dst.empty:
         return pd.DataFrame({f.name: [] for f in _SUM_SCHEMA.fields})
     sz = np.stack(src["z"].to_numpy()).astype(np.float64)
@@ -173,21 +179,27 @@ def _block_sums(src: pd.DataFrame, dst: pd.DataFrame) -> pd.DataFrame:
     dz = np.stack(dst["z"].to_numpy()).astype(np.float64)
     ds = np.stack(dst["slots"].to_numpy()).astype(np.int64)
     d = _pairwise(sz, ss, dz, ds)
-    labels = dst["cluster"].to_numpy()
-    clusters, inverse = np.unique(labels, return_inverse=True)
-    member = np.zeros((len(labels), len(clusters)), dtype=np.float64)
-    member[np.arange(len(labels)), inverse] = 1.0
-    sums = d @ member
-    counts = member.sum(axis=0).astype(np.int64)
+    all_labels = np.stack(dst["labels"].to_numpy()).astype(np.int64)
     n = len(src)
-    return pd.DataFrame(
-        {
-            "rid": np.repeat(src["rid"].to_numpy(), len(clusters)),
-            "target_cluster": np.tile(clusters.astype(np.int32), n),
-            "dist_sum": sums.reshape(-1),
-            "cnt": np.tile(counts, n),
-        }
-    )
+    frames = []
+    for l in range(all_labels.shape[1]):
+        clusters, inverse = np.unique(all_labels[:, l], return_inverse=True)
+        member = np.zeros((len(inverse), len(clusters)), dtype=np.float64)
+        member[np.arange(len(inverse)), inverse] = 1.0
+        sums = d @ member
+        counts = member.sum(axis=0).astype(np.int64)
+        frames.append(
+            pd.DataFrame(
+                {
+                    "rid": np.repeat(src["rid"].to_numpy(), len(clusters)),
+                    "labelling": np.full(n * len(clusters), l, dtype=np.int32),
+                    "target_cluster": np.tile(clusters.astype(np.int32), n),
+                    "dist_sum": sums.reshape(-1),
+                    "cnt": np.tile(counts, n),
+                }
+            )
+        )
+    return pd.concat(frames, ignore_index=True)
 
 
 def _blocks(df: DataFrame, n_blocks: int, other_blocks: int, mine: str, other: str) -> DataFrame:
@@ -200,18 +212,18 @@ def _blocks(df: DataFrame, n_blocks: int, other_blocks: int, mine: str, other: s
 def cluster_distance_sums(
     sources: DataFrame, targets: DataFrame, block_rows: int = config.SILHOUETTE_BLOCK_ROWS
 ) -> DataFrame:
-    """For each source row and target cluster: sum of distances and target count.
+    """For each source row, labelling and target cluster: sum of distances and target count.
 
-    Rows need ``rid`` (long), ``cluster`` (int), ``z`` (array<double>) and
-    ``slots`` (array<int>). A task holds at most two blocks of about
-    ``block_rows`` rows each.
+    Rows need ``rid`` (long), ``labels`` (array<int>, one cluster id per
+    labelling), ``z`` (array<double>) and ``slots`` (array<int>). A task
+    holds at most two blocks of about ``block_rows`` rows each.
     """
     ship_package(sources.sparkSession)
     n_src = sources.count()
     n_dst = targets.count()
     sb = max(1, math.ceil(n_src / block_rows))
     tb = max(1, math.ceil(n_dst / block_rows))
-    cols = ["rid", "cluster", "z", "slots"]
+    cols = ["rid", "labels", "z", "slots"]
     s = _blocks(sources.select(*[F.col(c).alias(c) for c in cols]), sb, tb, "sb", "tb")
     t = _blocks(targets.select(*[F.col(c).alias(c) for c in cols]), tb, sb, "tb", "sb")
     sums = (
@@ -219,14 +231,16 @@ def cluster_distance_sums(
         .cogroup(t.groupBy("sb", "tb"))
         .applyInPandas(lambda a, b: _block_sums(a, b), schema=_SUM_SCHEMA)
     )
-    return sums.groupBy("rid", "target_cluster").agg(F.sum("dist_sum").alias("dist_sum"), F.sum("cnt").alias("cnt"))
+    return sums.groupBy("rid", "labelling", "target_cluster").agg(
+        F.sum("dist_sum").alias("dist_sum"), F.sum("cnt").alias("cnt")
+    )
 
 
 def silhouette_scores(sources: DataFrame, sums: DataFrame) -> DataFrame:
-    """Per source row: s = (b - a) / max(a, b); 0 alone in its cluster or when a = b = 0."""
-    own = sources.select(F.col("rid").alias("rid"), F.col("cluster").alias("own"))
-    j = sums.join(own, "rid")
-    per_row = j.groupBy("rid").agg(
+    """Per source row and labelling: s = (b - a) / max(a, b); 0 alone in its cluster or when a = b = 0."""
+    own = sources.select("rid", F.posexplode("labels").alias("labelling", "own"))
+    j = sums.join(own, ["rid", "labelling"])
+    per_row = j.groupBy("rid", "labelling").agg(
         F.max(F.when(F.col("target_cluster") == F.col("own"), F.col("dist_sum"))).alias("own_sum"),
         F.max(F.when(F.col("target_cluster") == F.col("own"), F.col("cnt"))).alias("own_n"),
         F.min(F.when(F.col("target_cluster") != F.col("own"), F.col("dist_sum") / F.col("cnt"))).alias("b"),
@@ -239,16 +253,33 @@ def silhouette_scores(sources: DataFrame, sums: DataFrame) -> DataFrame:
         .when((a == 0) & (b == 0), F.lit(0.0))
         .otherwise((b - a) / F.greatest(a, b))
     )
-    return per_row.select("rid", s.alias("s"))
+    return per_row.select("rid", "labelling", s.alias("s"))
 
 
 def _with_rid(labelled: DataFrame) -> DataFrame:
     return labelled.withColumn("rid", F.xxhash64(F.coalesce(F.col("client_id"), F.lit("\u0000null"))))
 
 
+def _label_rows(labelled: DataFrame, label_cols: list[str]) -> DataFrame:
+    labels = F.array(*[F.col(c).cast("int") for c in label_cols]).alias("labels")
+    return _with_rid(labelled).select("rid", labels, "z", "slots").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def silhouettes(labelled: DataFrame, label_cols: list[str], block_rows: int = config.SILHOUETTE_BLOCK_ROWS) -> DataFrame:
+    """Exact mean silhouette of several labellings of the same rows, in one pass over the distances.
+
+    One row per labelling: ``labelling`` (position in ``label_cols``) and
+    ``silhouette``, NULL where fewer than two clusters are non-empty.
+    """
+    rows = _label_rows(labelled, label_cols)
+    sums = cluster_distance_sums(rows, rows, block_rows)
+    scores = silhouette_scores(rows, sums)
+    return scores.groupBy("labelling").agg(F.avg("s").alias("silhouette"))
+
+
 def silhouette(labelled: DataFrame, block_rows: int = config.SILHOUETTE_BLOCK_ROWS) -> DataFrame:
     """Exact mean silhouette with unsquared Euclidean distance; NULL with fewer than two clusters."""
-    rows = _with_rid(labelled).select("rid", "cluster", "z", "slots").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _label_rows(labelled, ["cluster"])
     sums = cluster_distance_sums(rows, rows, block_rows)
     scores = silhouette_scores(rows, sums)
     return scores.agg(F.avg("s").alias("silhouette"))
@@ -264,8 +295,9 @@ def approx_silhouette(
     labelled: DataFrame, m: int = config.SILHOUETTE_ANCHORS, block_rows: int = config.SILHOUETTE_BLOCK_ROWS
 ) -> DataFrame:
     """Mean silhouette of m anchor buyers, each scored exactly against all buyers."""
-    rows = _with_rid(labelled).select("rid", "cluster", "z", "slots").persist(StorageLevel.MEMORY_AND_DISK)
-    anchors = anchor_rows(labelled, m).select("rid", "cluster", "z", "slots").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _label_rows(labelled, ["cluster"])
+    anchors = anchor_rows(labelled, m).select("rid", F.array(F.col("cluster").cast("int")).alias("labels"), "z", "slots")
+    anchors = anchors.persist(StorageLevel.MEMORY_AND_DISK)
     sums = cluster_distance_sums(anchors, rows, block_rows)
     scores = silhouette_scores(anchors, sums)
     return scores.agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("anchors"))

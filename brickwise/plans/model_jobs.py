@@ -116,16 +116,21 @@ def sweep(encoded: DataFrame, k_min: int = config.K_MIN, k_max: int = config.K_M
     """
     spark = encoded.sparkSession
     n = encoded.count()
-    rows = []
-    for k in range(k_min, k_max + 1):
-        if k < 2 or k >= n:
-            continue
+    ks = [k for k in range(k_min, k_max + 1) if 2 <= k < n]
+    if not ks:
+        return spark.createDataFrame([], "k int, inertia double, silhouette_score double")
+    labelled = encoded
+    for k in ks:
         model = clustering.fit_kmeans(encoded, k, seed=seed, restarts=restarts)
-        labelled = clustering.assign(model, encoded).persist(StorageLevel.MEMORY_AND_DISK)
-        inertia = clustering.inertia(labelled).first()["inertia"]
-        score = clustering.silhouette(labelled).first()["silhouette"]
-        labelled.unpersist()
+        labelled = model.setPredictionCol(f"_k{k}").transform(labelled)
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    scores = {r["labelling"]: r["silhouette"] for r in clustering.silhouettes(labelled, [f"_k{k}" for k in ks]).collect()}
+    rows = []
+    for i, k in enumerate(ks):
+        inertia = clustering.inertia(labelled, cluster_col=f"_k{k}").first()["inertia"]
+        score = scores.get(i)
         rows.append((k, float(inertia), None if score is None else float(score)))
+    labelled.unpersist()
     return spark.createDataFrame(rows, "k int, inertia double, silhouette_score double")
 
 

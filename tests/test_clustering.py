@@ -14,6 +14,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from brickwise import config
 from brickwise.operators import clustering
@@ -48,8 +49,11 @@ def _brute_silhouette(x: np.ndarray, labels: np.ndarray) -> float | None:
 
 
 def _labelled(spark, z, slots, labels):
-    rows = [(f"B{i:04d}", int(c), [float(v) for v in zi], [int(s) for s in si]) for i, (zi, si, c) in enumerate(zip(z, slots, labels))]
-    return spark.createDataFrame(rows, "client_id string, cluster int, z array<double>, slots array<int>")
+    rows = [
+        (i, f"B{i:04d}", int(c), [float(v) for v in zi], [int(s) for s in si])
+        for i, (zi, si, c) in enumerate(zip(z, slots, labels))
+    ]
+    return spark.createDataFrame(rows, "idx int, client_id string, cluster int, z array<double>, slots array<int>")
 
 
 def _random_case(seed, n, k, n_cat=3, sizes=(3, 4, 2)):
@@ -155,3 +159,20 @@ def test_kmeans_labels_are_nearest_own_mean(spark):
     means = np.stack([x[lab == c].mean(axis=0) for c in range(4)])
     d = ((x[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
     assert (d[np.arange(len(x)), lab] <= d.min(axis=1) + 1e-9).all()
+
+
+def test_silhouettes_of_several_labellings_in_one_pass(spark):
+    z, slots, labels, sizes = _random_case(10, 50, 3)
+    rng = np.random.default_rng(11)
+    others = [rng.integers(0, k, size=50) for k in (2, 4)] + [np.zeros(50, dtype=int)]
+    df = _labelled(spark, z, slots, labels)
+    for i, lab in enumerate(others):
+        df = df.withColumn(f"l{i}", F.element_at(F.array(*[F.lit(int(v)) for v in lab]), F.col("idx") + 1))
+    x = np.stack([_dense(zi, si, sizes) for zi, si in zip(z, slots)])
+    got = {r["labelling"]: r["silhouette"] for r in clustering.silhouettes(df, ["cluster", "l0", "l1", "l2"], block_rows=16).collect()}
+    for i, lab in enumerate([labels, *others]):
+        expected = _brute_silhouette(x, np.asarray(lab))
+        if expected is None:
+            assert got[i] is None
+        else:
+            assert math.isclose(got[i], expected, rel_tol=1e-9, abs_tol=1e-12)
