@@ -1,9 +1,9 @@
 """Business rules and defaults of the buyer segmentation.
 
 Every literal that decides a result lives here so that a job reads like the
-rule it applies. Values that must match the published behaviour of the
-segmentation (synonyms, feature lists, segment names, country codes) are
-stated plainly in natural order.
+rule it applies. Values that define the segmentation's results (synonyms,
+feature lists, segment names, country codes) are stated plainly in natural
+order.
 """
 
 from __future__ import annotations
