@@ -173,6 +173,15 @@ def is_sold(client_ref: str | Column = "client_ref") -> Column:
     return c.isNotNull() & (c != "")
 
 
+def sold_listings(listings: DataFrame) -> DataFrame:
+    """Raw listing rows with a non-empty buyer reference.
+
+    The same rows that stay sold after cleaning, stated on the raw column so
+    that the Parquet scan can skip unsold rows before any parsing.
+    """
+    return listings.where(is_sold("client_ref"))
+
+
 def normalize_prices(listings: DataFrame) -> DataFrame:
     """Add ``sale_price_num`` in cents; a malformed price on a sold row fails the job.
 

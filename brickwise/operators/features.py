@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickwise import config
-from brickwise.operators.cleaning import clients_clean, properties_clean
+from brickwise.operators.cleaning import clients_clean, properties_clean, sold_listings
 
 
 def sold_properties(properties: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ BUYER_TABLE_COLUMNS = [
 def zero_filled_buyers(clients: DataFrame, listings: DataFrame, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Cleaned clients joined to their property features, zero-filled."""
     cleaned = clients_clean(clients, as_of)
-    features = property_features(properties_clean(listings))
+    features = property_features(properties_clean(sold_listings(listings)))
     return zero_fill(join_purchases(cleaned, features))
 
 

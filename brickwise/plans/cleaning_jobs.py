@@ -291,7 +291,7 @@ def properties_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def sold_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Typed listing rows that name a buyer."""
-    return _sold(cleaning.properties_clean(_listings(spark, folder)))
+    return _sold(cleaning.properties_clean(cleaning.sold_listings(_listings(spark, folder))))
 
 
 def invalid_sold_prices(spark: SparkSession, folder: str) -> DataFrame:

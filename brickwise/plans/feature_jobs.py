@@ -121,12 +121,13 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
-    return features.property_features(cleaning.properties_clean(tables.listing_records(spark, folder)))
+    sold = cleaning.sold_listings(tables.listing_records(spark, folder))
+    return features.property_features(cleaning.properties_clean(sold))
 
 
 def purchase_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per buyer reference: counts, money, area, unit mix and purchase dates of sold listings."""
-    props = cleaning.properties_clean(tables.listing_records(spark, folder))
+    props = cleaning.properties_clean(cleaning.sold_listings(tables.listing_records(spark, folder)))
     return features.purchase_rollup(features.sold_properties(props))
 
 

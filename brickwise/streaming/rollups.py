@@ -31,7 +31,7 @@ FEATURE_SCHEMA = (
 
 def listing_state(listings: DataFrame) -> DataFrame:
     """Running aggregates per buyer reference; prices are validated on the way in."""
-    sold = features.sold_properties(cleaning.properties_clean(listings))
+    sold = features.sold_properties(cleaning.properties_clean(cleaning.sold_listings(listings)))
     price = F.col("sale_price_num")
     return sold.groupBy("client_ref").agg(
         F.count("listing_id").alias("property_count"),
