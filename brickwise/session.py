@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -56,28 +59,17 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Jobs with Python functions (grouped pandas functions, stateful stream
-    steps) need the package on every executor. It is zipped into the shared
-    checkpoint folder and added with ``addPyFile``, as ``--py-files`` would.
+    Jobs with Python functions need the package on every executor. It is zipped
+    in the driver's own temporary folder, and ``addPyFile`` sends that copy to
+    the executors, wherever the cluster keeps its checkpoints.
     """
-    import os
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    target = f"{root}/pyfiles/{uuid.uuid4().hex}/brickwise.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("shipping the package needs a local or mounted checkpoint folder; use --py-files instead")
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(local)
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="brickwise-")) / "brickwise.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for file in sorted(package.rglob("*.py")):
+            archive.write(file, file.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(target))
     _SHIPPED.add(app)
