@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brickwise.llm.jaccard_join import near_duplicates
+from brickwise.llm.repeated_passages import without_repeats
 from brickwise.sources.tables import table_path
 
 
@@ -15,3 +17,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of every document under 4-word shingle similarity of 0.85 or more."""
     return near_duplicates(_table(spark, folder, "documents"), size=4, percent=85)
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of 50 words that earlier documents have are gone."""
+    return without_repeats(_table(spark, folder, "documents"), length=50).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
