@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickwise.llm.decontaminate import benchmark_copies
 from brickwise.llm.jaccard_join import near_duplicates
 from brickwise.llm.repeated_passages import without_repeats
 from brickwise.sources.tables import table_path
@@ -24,3 +25,8 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return without_repeats(_table(spark, folder, "documents"), length=50).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, whole or edited."""
+    return benchmark_copies(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
