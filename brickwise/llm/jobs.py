@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brickwise.llm.decontaminate import benchmark_copies
 from brickwise.llm.jaccard_join import near_duplicates
+from brickwise.llm.language_mixture import identify, train
 from brickwise.llm.repeated_passages import without_repeats
 from brickwise.sources.tables import table_path
 
@@ -30,3 +31,15 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents hold, whole or edited."""
     return benchmark_copies(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def _held_out():
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    return identify(docs, train(docs.where(~_held_out()))).select(
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "languages", "shares"
+    )
