@@ -61,7 +61,7 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+def spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _WORD_BASE) -> np.ndarray:
     """Polynomial of values[start:end] for each span, independent of where the span stands."""
     size = 1 << max(12, int(len(values)).bit_length())
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -104,26 +104,26 @@ def split_words(column: pa.Array, word_bytes: np.ndarray = SPACED, fold_case: bo
     begins[edges] = inside[edges]
     stops[last] = inside[last]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(_spans(_byte_values(fold_case)[data], starts, ends, _BYTE_BASE), np.searchsorted(starts, rows))
+    return Words(spans(_byte_values(fold_case)[data], starts, ends, _BYTE_BASE), np.searchsorted(starts, rows))
 
 
 def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each n-gram of n words within one text starts, and its fingerprint."""
     starts = np.flatnonzero(np.arange(len(words.hashes)) + n <= np.repeat(words.first[1:], words.counts))
-    return starts, _spans(words.hashes, starts, starts + n, _WORD_BASE)
+    return starts, spans(words.hashes, starts, starts + n)
 
 
 def sequences(words: Words) -> np.ndarray:
     """One fingerprint for the whole word sequence of each text."""
-    return _spans(words.hashes, words.first[:-1], words.first[1:], _WORD_BASE)
+    return spans(words.hashes, words.first[:-1], words.first[1:])
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that a piece holds about CHUNK_BYTES of text, or one longer text."""
+def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that a piece holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:
         rows = utf8(batch.column(column))[1]
         at = 0
         while at < batch.num_rows:
-            end = max(at + 1, int(np.searchsorted(rows, rows[at] + CHUNK_BYTES, "right")) - 1)
+            end = max(at + 1, int(np.searchsorted(rows, rows[at] + size, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end

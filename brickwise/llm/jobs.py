@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brickwise.llm.decontaminate import benchmark_copies
 from brickwise.llm.jaccard_join import near_duplicates
 from brickwise.llm.language_mixture import identify, train
+from brickwise.llm.pieces import encode_documents
 from brickwise.llm.repeated_passages import without_repeats
 from brickwise.sources.tables import table_path
 
@@ -43,3 +44,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify(docs, train(docs.where(~_held_out()))).select(
         "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "languages", "shares"
     )
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document."""
+    return encode_documents(_table(spark, folder, "documents"))
