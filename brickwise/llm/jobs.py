@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickwise.llm.decontaminate import benchmark_copies
+from brickwise.llm.html_text import extract_text
 from brickwise.llm.jaccard_join import near_duplicates
 from brickwise.llm.language_mixture import identify, train
 from brickwise.llm.pieces import encode_documents
 from brickwise.llm.repeated_passages import without_repeats
+from brickwise.llm.top_k import top_k
 from brickwise.sources.tables import table_path
 
 
@@ -49,3 +51,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document."""
     return encode_documents(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every page."""
+    return extract_text(_table(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector, over components in whole 64ths."""
+    rows = _table(spark, folder, "embeddings").where(
+        F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    )
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    vectors = rows.select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    return top_k(vectors, F.col("id") % 20 == 0, 20).withColumnRenamed("id", "vec_id")
