@@ -9,6 +9,7 @@ from brickwise.llm.decontaminate import benchmark_copies
 from brickwise.llm.html_text import extract_text
 from brickwise.llm.jaccard_join import near_duplicates
 from brickwise.llm.language_mixture import identify, train
+from brickwise.llm.personal_data import personal_data, span_list, train_judge
 from brickwise.llm.pieces import encode_documents
 from brickwise.llm.repeated_passages import without_repeats
 from brickwise.llm.top_k import top_k
@@ -66,3 +67,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
     vectors = rows.select(F.col("vec_id").alias("id"), whole.alias("vector"))
     return top_k(vectors, F.col("id") % 20 == 0, 20).withColumnRenamed("id", "vec_id")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by counts and places."""
+    docs = _table(spark, folder, "documents")
+    return span_list(personal_data(docs, train_judge(docs)))
