@@ -9,6 +9,7 @@ from brickwise.llm.decontaminate import benchmark_copies
 from brickwise.llm.html_text import extract_text
 from brickwise.llm.jaccard_join import near_duplicates
 from brickwise.llm.language_mixture import identify, train
+from brickwise.llm.line_templates import without_recurring_lines
 from brickwise.llm.personal_data import personal_data, span_list, train_judge
 from brickwise.llm.pieces import encode_documents
 from brickwise.llm.repeated_passages import without_repeats
@@ -73,3 +74,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, by counts and places."""
     docs = _table(spark, folder, "documents")
     return span_list(personal_data(docs, train_judge(docs)))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return without_recurring_lines(_table(spark, folder, "documents")).select("doc_id", "n_lines", "n_dropped", "text")
