@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickwise.llm.components import components
@@ -30,6 +30,7 @@ from brickwise.llm.shared_keys import shared_keys
 from brickwise.session import materialize, ship_package
 
 GROUP_TOKENS = 200_000
+LEAD_ROUNDS = 4
 _SLICE = 4096
 
 
@@ -113,9 +114,16 @@ def _query_tokens(shared: DataFrame, classes: DataFrame, percent: int) -> DataFr
 
 
 def _grouped(tokens: DataFrame) -> DataFrame:
-    """Rows (doc_id, grp): similar documents together, in groups of about GROUP_TOKENS tokens."""
-    lead = tokens.groupBy("key").agg(F.min("doc_id").alias("lead"))
-    led = tokens.join(lead, "key").groupBy("doc_id", "n_shingles").agg(F.min("lead").alias("lead"))
+    """Rows (doc_id, grp): similar documents together, in groups of about GROUP_TOKENS tokens.
+
+    Documents follow the least document that a shared token leads to. After a few
+    rounds, copies of copies are in one group too, and few groups have partners
+    elsewhere. What is compared does not depend on the number of rounds.
+    """
+    led = tokens.groupBy("doc_id", "n_shingles").agg(F.min("doc_id").alias("lead"))
+    for _ in range(LEAD_ROUNDS):
+        lead = tokens.join(led.select("doc_id", "lead"), "doc_id").groupBy("key").agg(F.min("lead").alias("lead"))
+        led = tokens.join(lead, "key").groupBy("doc_id", "n_shingles").agg(F.min("lead").alias("lead"))
     cuts = led.groupBy("lead").agg(F.ceil(F.sum("n_shingles") / GROUP_TOKENS).alias("cuts"))
     return led.join(cuts, "lead").select(
         "doc_id", F.struct("lead", F.pmod(F.xxhash64("doc_id"), F.col("cuts")).alias("cut")).alias("grp")
