@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from brickwise.llm.fingerprints import Words, chunks, ngrams, sequences, split_words
 from brickwise.llm.shared_keys import shared_keys
-from brickwise.session import materialize, ship_package
+from brickwise.session import materialize, scratch_path, ship_package
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -124,7 +124,10 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         .join(originals, "sequence_id")
         .select(F.col("original").alias("doc_id"), "anchors")
     )
-    suffixes = materialize(_suffixes(docs.join(anchors, "doc_id").select("doc_id", "text", "anchors"), length))
+    # Columnar storage keeps an anchor's run of suffixes at little more than their nodes.
+    path = scratch_path(docs.sparkSession, "suffixes")
+    _suffixes(docs.join(anchors, "doc_id").select("doc_id", "text", "anchors"), length).write.parquet(path)
+    suffixes = docs.sparkSession.read.parquet(path)
     first = suffixes.groupBy("anchor", "node").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     repeats = (
         suffixes.join(first.where("first < last"), ["anchor", "node"])
