@@ -185,8 +185,10 @@ K_MIN = 2
 K_MAX = 8
 SEED = 42
 # K-Means restarts: the lowest-cost fit wins.
-FINAL_RESTARTS = 3
-SWEEP_RESTARTS = 2
+FINAL_RESTARTS = 30
+SWEEP_RESTARTS = 20
+PARALLEL_FITS = 8
+FIT_PARTITION_ROWS = 100_000
 KMEANS_MAX_ITER = 300
 
 # Report sizes.

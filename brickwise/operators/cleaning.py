@@ -185,8 +185,9 @@ def sold_listings(listings: DataFrame) -> DataFrame:
 def normalize_prices(listings: DataFrame) -> DataFrame:
     """Add ``sale_price_num`` in cents; a malformed price on a sold row fails the job.
 
-    The check is a ``raise_error`` inside the projection, so it runs where the
-    rows are, with no extra pass. Unsold rows with junk prices get NULL.
+    The check is a ``raise_error`` inside a filter, so it runs where the rows are,
+    with no extra pass, and also when nothing reads the price. Unsold rows with
+    junk prices get NULL.
     """
     malformed_sold = price_is_malformed("sale_price") & is_sold("client_ref")
     error = F.raise_error(
@@ -197,8 +198,8 @@ def normalize_prices(listings: DataFrame) -> DataFrame:
             F.col("sale_price"),
         )
     )
-    checked = F.when(malformed_sold, error.cast("decimal(18,2)")).otherwise(parse_price("sale_price"))
-    return listings.withColumn("sale_price_num", checked)
+    checked = listings.where(F.when(malformed_sold, error.cast("boolean")).otherwise(F.lit(True)))
+    return checked.withColumn("sale_price_num", parse_price("sale_price"))
 
 
 PROPERTIES_CLEAN_COLUMNS = [

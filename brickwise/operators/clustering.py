@@ -12,19 +12,19 @@
   buyers chosen by a hash of their id, independent of the labels.
 * Ward: a two-phase job. Spark reduces the buyers to at most m
   micro-clusters (K-Means), then Ward's criterion merges those weighted
-  centroids down to k; the k-row mapping is broadcast back. Exact when the
-  buyers are no more than m.
+  centroids down to k; the k-row mapping is broadcast back.
 """
 
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +35,18 @@ from brickwise.session import ship_package
 # ---------------------------------------------------------------- K-Means
 
 
+def _fit_input(vectors: DataFrame, features_col: str) -> DataFrame:
+    """Ids and vectors in partitions and an order that only the data decide.
+
+    Seeding draws rows by partition and position, so the fits must not depend on
+    how the session or the cluster deals out rows.
+    """
+    rows = vectors.select("client_id", features_col)
+    parts = 1 + rows.count() // config.FIT_PARTITION_ROWS
+    ordered = rows.repartition(parts, "client_id").sortWithinPartitions("client_id")
+    return ordered.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fit_kmeans(
     vectors: DataFrame,
     k: int,
@@ -44,13 +56,15 @@ def fit_kmeans(
     features_col: str = "features",
     prediction_col: str = "cluster",
 ) -> KMeansModel:
-    """Best of ``restarts`` K-Means fits (seeds seed, seed+1, ...) by training cost.
+    """Best of ``restarts`` K-Means fits (seeds seed, seed+1, ...) by training cost; ties to the lower seed.
 
-    The input should be persisted; every iteration is a pass over it.
+    The fits run side by side, as each iteration is one short pass over the
+    vectors that leaves most of a cluster idle.
     """
-    best, best_cost = None, math.inf
-    for i in range(max(1, restarts)):
-        model = KMeans(
+    rows = _fit_input(vectors, features_col)
+
+    def fit(i: int) -> KMeansModel:
+        return KMeans(
             k=k,
             seed=seed + i,
             maxIter=max_iter,
@@ -58,11 +72,14 @@ def fit_kmeans(
             initMode="k-means||",
             featuresCol=features_col,
             predictionCol=prediction_col,
-        ).fit(vectors)
-        cost = model.summary.trainingCost
-        if cost < best_cost:
-            best, best_cost = model, cost
-    return best
+        ).fit(rows)
+
+    try:
+        with ThreadPoolExecutor(config.PARALLEL_FITS) as pool:
+            models = list(pool.map(fit, range(max(1, restarts))))
+        return min(models, key=lambda m: m.summary.trainingCost)
+    finally:
+        rows.unpersist()
 
 
 def assign(model: KMeansModel, vectors: DataFrame) -> DataFrame:
@@ -354,27 +371,21 @@ def ward_segments(
 ) -> DataFrame:
     """Ward labels (``hierarchical_cluster``) for every row of ``vectors``.
 
-    Rows need ``client_id`` and ``features``. Phase 1 (Spark): at most
-    ``micro_clusters`` micro-clusters, each a count and a centroid; when
-    there are no more rows than that, every row is its own micro-cluster.
-    Phase 2: Ward merges on the bounded set of centroids. Phase 3: the
-    micro-to-Ward mapping is broadcast and joined back.
+    Rows need ``client_id`` and ``features``. Phase 1 (Spark): K-Means reduces
+    the rows to ``micro_clusters`` micro-clusters, or as many as there are
+    different vectors, each a count and a centroid. Phase 2: Ward merges on the
+    bounded set of centroids. Phase 3: the micro-to-Ward mapping is broadcast
+    and joined back.
     """
-    n = vectors.count()
-    if n <= micro_clusters:
-        micro = vectors.withColumn("_micro", F.row_number().over(_order_window()) - 1)
-    else:
-        model = fit_kmeans(vectors, micro_clusters, seed=seed, restarts=1, max_iter=50, prediction_col="_micro")
-        micro = model.transform(vectors)
-    arr = micro.select("_micro", vector_to_array("features").alias("_v"))
-    dim = len(arr.first()["_v"]) if n else 0
-    summary = arr.groupBy("_micro").agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(F.col("_v")[i]).alias(f"c{i}") for i in range(dim)]
+    model = fit_kmeans(vectors, micro_clusters, seed=seed, restarts=1, prediction_col="_micro")
+    micro = model.transform(vectors)
+    summary = micro.groupBy("_micro").agg(
+        F.count(F.lit(1)).alias("n"), Summarizer.mean(F.col("features")).alias("centre")
     )
     rows = summary.orderBy("_micro").collect()
     ids = np.array([r["_micro"] for r in rows])
     weights = np.array([r["n"] for r in rows], dtype=np.float64)
-    cent = np.array([[r[f"c{i}"] for i in range(dim)] for r in rows], dtype=np.float64)
+    cent = np.array([r["centre"].toArray() for r in rows], dtype=np.float64)
     labels, _ = ward_merge(cent, weights, k)
     spark = vectors.sparkSession
     mapping = spark.createDataFrame(
@@ -382,9 +393,3 @@ def ward_segments(
     )
     out = micro.withColumn("_micro", F.col("_micro").cast("int")).join(F.broadcast(mapping), "_micro")
     return out.drop("_micro")
-
-
-def _order_window():
-    from pyspark.sql.window import Window
-
-    return Window.orderBy("client_id")

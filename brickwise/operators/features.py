@@ -130,9 +130,13 @@ def approx_luxury_threshold(buyers: DataFrame, accuracy: int = config.APPROX_PER
 
 
 def luxury_flag(buyers: DataFrame, threshold: DataFrame | None = None) -> DataFrame:
-    """Flag buyers whose average sale price reaches the threshold (default: exact)."""
+    """Flag buyers whose average sale price reaches the threshold (default: exact).
+
+    The threshold is asked for even where the flag is not used, so every result
+    over buyers rests on listings that could be read.
+    """
     threshold = luxury_threshold(buyers) if threshold is None else threshold
-    flagged = buyers.join(F.broadcast(threshold), how="cross")
+    flagged = buyers.join(F.broadcast(threshold.where("threshold IS NOT NULL")), how="cross")
     return flagged.withColumn("luxury_flag", (F.col("avg_sale_price") >= F.col("threshold")).cast("int"))
 
 

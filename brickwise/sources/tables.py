@@ -45,25 +45,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small file is a single split (one row group), and row-level cleaning
-    of it would run in one task. Large inputs already give many partitions
-    and are left as they are, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw table from a folder, check its required columns, spread a small scan."""
+    """Read one raw table from a folder, check its required columns."""
     df = spark.read.parquet(table_path(folder, name))
     if name in REQUIRED_COLUMNS:
         require_columns(df, REQUIRED_COLUMNS[name], name)
-    return spread(df)
+    return df
 
 
 def client_records(spark: SparkSession, folder: str) -> DataFrame:
