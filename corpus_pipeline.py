@@ -9,10 +9,11 @@ to the shared folder of the cluster and read again by the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brickwise.llm.decontaminate import benchmark_copies
 from brickwise.llm.jaccard_join import near_duplicates
-from brickwise.llm.language_mixture import identify, train
+from brickwise.llm.language_mixture import UNDETERMINED, identify, train
 from brickwise.llm.line_templates import without_recurring_lines
 from brickwise.llm.pieces import encode_documents
 from brickwise.session import scratch_path
@@ -20,8 +21,8 @@ from brickwise.sources.tables import table_path
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text reads like one of the labelled languages."""
-    known = identify(docs, train(docs)).where("known").select("doc_id")
+    """Documents whose text has a language; only texts without any letter have none."""
+    known = identify(docs, train(docs)).where(F.col("lang_pred") != UNDETERMINED).select("doc_id")
     return docs.join(known, "doc_id", "left_semi")
 
 
