@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from brickwise import config
 from brickwise.operators.cleaning import clients_clean, properties_clean, sold_listings
+from brickwise.operators.quantiles import exact_percentiles
+from brickwise.session import stored
 
 
 def sold_properties(properties: DataFrame) -> DataFrame:
@@ -114,7 +116,8 @@ def buyer_flags(buyers: DataFrame) -> DataFrame:
 
 def luxury_threshold(buyers: DataFrame) -> DataFrame:
     """One row: exact 75th percentile of ``avg_sale_price`` over all buyers, zeros included."""
-    return buyers.agg(F.percentile("avg_sale_price", config.LUXURY_PERCENTILE).alias("threshold"))
+    found = exact_percentiles(buyers, "avg_sale_price", [config.LUXURY_PERCENTILE])
+    return found.select(F.col("quantiles")[0].alias("threshold"))
 
 
 def approx_luxury_threshold(buyers: DataFrame, accuracy: int = config.APPROX_PERCENTILE_ACCURACY) -> DataFrame:
@@ -132,10 +135,12 @@ def approx_luxury_threshold(buyers: DataFrame, accuracy: int = config.APPROX_PER
 def luxury_flag(buyers: DataFrame, threshold: DataFrame | None = None) -> DataFrame:
     """Flag buyers whose average sale price reaches the threshold (default: exact).
 
-    The threshold is asked for even where the flag is not used, so every result
-    over buyers rests on listings that could be read.
+    For the exact threshold the buyers are stored first, so that the raw tables
+    are read once; a listing that cannot be read fails the job there.
     """
-    threshold = luxury_threshold(buyers) if threshold is None else threshold
+    if threshold is None:
+        buyers = stored(buyers, "buyers")
+        threshold = luxury_threshold(buyers)
     flagged = buyers.join(F.broadcast(threshold.where("threshold IS NOT NULL")), how="cross")
     return flagged.withColumn("luxury_flag", (F.col("avg_sale_price") >= F.col("threshold")).cast("int"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from brickwise import config
+from brickwise.operators.quantiles import exact_percentiles
 
 
 def _rate(c: str) -> Column:
@@ -167,14 +168,11 @@ def age_histogram(segments: DataFrame, bins: int = config.AGE_BINS) -> DataFrame
 def investment_range(segments: DataFrame) -> DataFrame:
     """Box-plot statistics of total investment per segment: exact quartiles, whiskers, outliers."""
     v = F.col("total_investment")
-    quart = segments.groupBy("segment_name").agg(
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")
-    )
-    quart = quart.select(
+    quart = exact_percentiles(segments, "total_investment", [0.25, 0.5, 0.75], key="segment_name").select(
         "segment_name",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+        F.col("quantiles")[0].alias("q1"),
+        F.col("quantiles")[1].alias("median"),
+        F.col("quantiles")[2].alias("q3"),
     ).withColumn("_iqr", F.col("q3") - F.col("q1"))
     quart = quart.withColumns(
         {"_low": F.col("q1") - 1.5 * F.col("_iqr"), "_high": F.col("q3") + 1.5 * F.col("_iqr")}

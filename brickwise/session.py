@@ -7,7 +7,7 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "brickwise", master: str | None = None) -> SparkSession:
@@ -53,6 +53,17 @@ def materialize(df, eager: bool = True):
     return df.checkpoint(eager=eager)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to a fresh Parquet table in the shared folder and read them from there.
+
+    For rows that several steps read: they are computed once, and each step
+    reads only the columns it needs.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
