@@ -1,15 +1,27 @@
-"""Data-quality audits: repeated clients and purchases that drop out."""
+"""Data-quality audits: repeated clients, relisted listings, purchases that drop out, values that cannot be read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from brickwise import config
-from brickwise.functions.text import utrim
+from brickwise.functions.dates import parse_mixed_date
+from brickwise.functions.text import price_is_malformed, to_number, utrim
+from brickwise.operators.cleaning import normalize_prices
 
 RAW_CLIENT_VALUE_COLUMNS = [c for c in config.CLIENT_COLUMNS if c != "client_id"]
 
+# Typed columns of both raw tables, with the test that a present value fails.
+UNREADABLE = {
+    "date_of_birth": lambda c: parse_mixed_date(c).isNull(),
+    "satisfaction_score": lambda c: to_number(c).isNull(),
+    "floor_area_sqft": lambda c: to_number(c).isNull(),
+    "transaction_date": lambda c: parse_mixed_date(c).isNull(),
+    "sale_price": price_is_malformed,
+}
+
 
 def duplicate_client_conflicts(clients: DataFrame) -> DataFrame:
     """Per repeated trimmed client id: raw rows, distinct raw versions, kept line, conflict flag.
@@ -60,3 +72,58 @@ def orphan_purchases(properties: DataFrame, clients: DataFrame) -> DataFrame:
         (F.col("client_ref") != F.col("_trimmed")).alias("padded"),
         F.coalesce(F.col("trimmed_match"), F.lit(False)).alias("trimmed_match"),
     )
+
+
+def column_quality(rows: DataFrame, source: str, columns: list[str]) -> DataFrame:
+    """Per text column: all rows, missing ones, unreadable ones and distinct values that are present.
+
+    Every value is judged once however often it occurs: the rows are counted
+    per column and value first. A column of an empty table has a row of zeros.
+    """
+    values = rows.unpivot([], columns, "column_name", "value").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    unreadable = F.lit(False)
+    for column, failed in UNREADABLE.items():
+        unreadable = F.when(F.col("column_name") == column, failed("value")).otherwise(unreadable)
+    present = F.coalesce(utrim("value") != "", F.lit(False))
+    found = values.select("column_name", "n", present.alias("present"), (present & unreadable).alias("unreadable"))
+    counts = found.groupBy("column_name").agg(
+        F.sum("n").alias("raw_rows"),
+        F.sum(F.when(~F.col("present"), F.col("n"))).alias("missing"),
+        F.sum(F.when(F.col("unreadable"), F.col("n"))).alias("unreadable"),
+        F.count_if("present").alias("distinct_values"),
+    )
+    listed = rows.sparkSession.createDataFrame([(source, c) for c in columns], "source string, column_name string")
+    return listed.join(counts, "column_name", "left").select(
+        "source",
+        "column_name",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("raw_rows", "missing", "unreadable", "distinct_values")],
+    )
+
+
+def relist_history(listings: DataFrame) -> DataFrame:
+    """Versions of every relisted listing in the order they first came, with price changes.
+
+    A version is a distinct combination of the raw terms; resent rows are
+    copies of it. ``counted_rows`` says how many of them the property features
+    count, which is every row that names a buyer.
+    """
+    terms = [c for c in config.LISTING_COLUMNS if c != "listing_id"]
+    versions = (
+        normalize_prices(listings.where("listing_id IS NOT NULL"))
+        .groupBy("listing_id", *terms, "sale_price_num")
+        .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies"))
+    )
+    in_order = Window.partitionBy("listing_id").orderBy("first_line_no")
+    change = F.col("sale_price_num") - F.lag("sale_price_num").over(in_order)
+    numbered = versions.select(
+        "listing_id",
+        F.row_number().over(in_order).alias("version"),
+        "first_line_no",
+        "copies",
+        F.nullif("client_ref", F.lit("")).alias("client_ref"),
+        "sale_price_num",
+        change.cast("decimal(18,2)").alias("price_change"),
+        F.count(F.lit(1)).over(Window.partitionBy("listing_id")).alias("versions"),
+    )
+    counted = F.when(F.col("client_ref").isNotNull(), F.col("copies")).otherwise(F.lit(0)).cast("bigint")
+    return numbered.where("versions > 1").drop("versions").withColumn("counted_rows", counted)

@@ -80,6 +80,14 @@ def purpose_mix(segments: DataFrame) -> DataFrame:
     return rolled.where(F.col("_g_segment") == 0).select("segment_name", "acquisition_purpose", "level", "buyers")
 
 
+def referral_mix(segments: DataFrame) -> DataFrame:
+    """Buyers and linked investment per segment and referral channel."""
+    return segments.groupBy("segment_name", "referral_channel").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.coalesce(F.sum("total_investment"), F.lit(0.0)).alias("investment_value"),
+    )
+
+
 def country_summary(buyers: DataFrame) -> DataFrame:
     """Buyers and linked investment per cleaned country."""
     return buyers.groupBy("country").agg(

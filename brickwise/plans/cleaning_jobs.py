@@ -169,6 +169,47 @@ SELECT line_no, client_ref, sale_price FROM listing_records
 WHERE client_ref IS NOT NULL AND client_ref <> '' AND sale_price IS NOT NULL
   AND {sql_price('sale_price')} IS NULL
 """
+
+
+def _quality_sql(table: str, column: str) -> str:
+    value = sql_trim(column)
+    parsed = {
+        "date_of_birth": sql_date, "transaction_date": sql_date, "satisfaction_score": sql_number,
+        "floor_area_sqft": sql_number, "sale_price": sql_price,
+    }.get(column)
+    unreadable = f"count(*) FILTER ({value} <> '' AND {parsed(column)} IS NULL)" if parsed else "0"
+    return f"""
+SELECT '{table}' AS source, '{column}' AS column_name, count(*) AS raw_rows,
+  count(*) FILTER ({column} IS NULL OR {value} = '') AS missing, {unreadable} AS unreadable,
+  count(DISTINCT {column}) FILTER ({value} <> '') AS distinct_values
+FROM {table}
+"""
+
+
+INPUT_QUALITY_SQL = " UNION ALL ".join(
+    [_quality_sql(tables.CLIENT_RECORDS, c) for c in config.CLIENT_COLUMNS]
+    + [_quality_sql(tables.LISTING_RECORDS, c) for c in config.LISTING_COLUMNS]
+)
+
+RELIST_HISTORY_SQL = f"""
+WITH v AS (
+  SELECT listing_id, client_ref, sale_price, min(line_no) AS first_line_no, count(*) AS copies
+  FROM listing_records WHERE listing_id IS NOT NULL
+  GROUP BY listing_id, client_ref, sale_price, floor_area_sqft, unit_category, transaction_date
+),
+n AS (
+  SELECT a.*, {sql_price('a.sale_price')} AS sale_price_num,
+    (SELECT count(*) FROM v AS b WHERE b.listing_id = a.listing_id AND b.first_line_no <= a.first_line_no) AS version,
+    (SELECT count(*) FROM v AS b WHERE b.listing_id = a.listing_id) AS versions
+  FROM v AS a
+)
+SELECT n.listing_id, CAST(n.version AS INTEGER) AS version, n.first_line_no, n.copies,
+  nullif(n.client_ref, '') AS client_ref, n.sale_price_num, n.sale_price_num - p.sale_price_num AS price_change,
+  CASE WHEN n.client_ref <> '' THEN n.copies ELSE 0 END AS counted_rows
+FROM n LEFT JOIN n AS p ON p.listing_id = n.listing_id AND p.version = n.version - 1
+WHERE n.versions > 1
+"""
+
 DUPLICATE_CLIENT_CONFLICTS_SQL = f"""
 WITH v AS (
   SELECT {sql_trim('client_id')} AS client_id, line_no,
@@ -302,3 +343,16 @@ def invalid_sold_prices(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_client_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated client ids with their raw row and version counts."""
     return audits.duplicate_client_conflicts(_clients(spark, folder))
+
+
+def input_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw text column: how much is missing or unreadable, and how many values occur."""
+    clients = audits.column_quality(_clients(spark, folder), tables.CLIENT_RECORDS, config.CLIENT_COLUMNS)
+    return clients.unionByName(
+        audits.column_quality(_listings(spark, folder), tables.LISTING_RECORDS, config.LISTING_COLUMNS)
+    )
+
+
+def relist_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of every relisted listing with price changes and the rows the features count."""
+    return audits.relist_history(_listings(spark, folder))

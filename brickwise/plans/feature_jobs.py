@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickwise import config
-from brickwise.operators import audits, cleaning, features
+from brickwise.operators import audits, cleaning, features, sales
 from brickwise.plans.cleaning_jobs import CLIENTS_CLEAN_SQL, PROPERTIES_CLEAN_SQL
+from brickwise.session import stored
 from brickwise.sources import tables
 
 PURCHASE_ROLLUP_SQL = f"""
@@ -115,6 +116,13 @@ SELECT r.client_ref, r.listings, r.investment,
 FROM r WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.client_id = r.client_ref)
 """
 
+MONTHLY_SALES_SQL = f"""
+SELECT CAST(date_trunc('month', transaction_date_parsed) AS DATE) AS month, unit_category, count(*) AS sold_listings,
+  coalesce(CAST(sum(CASE WHEN EXISTS (SELECT 1 FROM ({CLIENTS_CLEAN_SQL}) AS c WHERE c.client_id = p.client_ref)
+    THEN sale_price_num END) AS DOUBLE), 0.0) AS linked_investment
+FROM ({PROPERTIES_CLEAN_SQL}) AS p WHERE client_ref IS NOT NULL GROUP BY ALL
+"""
+
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return tables.client_records(spark, folder), tables.listing_records(spark, folder)
@@ -182,7 +190,7 @@ def luxury_flag(spark: SparkSession, folder: str, as_of: _dt.date = config.DEFAU
 def approx_luxury_threshold(spark: SparkSession, folder: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Luxury threshold from a bounded quantile sketch and the buyers it flags."""
     clients, listings = _inputs(spark, folder)
-    z = features.zero_filled_buyers(clients, listings, as_of)
+    z = stored(features.zero_filled_buyers(clients, listings, as_of), "buyers")
     flagged = features.luxury_flag(z, features.approx_luxury_threshold(z))
     return flagged.agg(
         F.first("threshold").alias("threshold"), F.sum("luxury_flag").cast("bigint").alias("luxury_buyers")
@@ -203,4 +211,11 @@ def model_features(spark: SparkSession, folder: str, as_of: _dt.date = config.DE
 def orphan_purchases(spark: SparkSession, folder: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Sold-listing references that match no cleaned client."""
     clients, listings = _inputs(spark, folder)
-    return audits.orphan_purchases(cleaning.properties_clean(listings), cleaning.clients_clean(clients, as_of))
+    sold = cleaning.properties_clean(cleaning.sold_listings(listings))
+    return audits.orphan_purchases(sold, cleaning.clients_clean(clients, as_of))
+
+
+def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sold listings and linked investment per transaction month and unit category."""
+    clients, listings = _inputs(spark, folder)
+    return sales.monthly_sales(cleaning.properties_clean(cleaning.sold_listings(listings)), clients)

@@ -13,8 +13,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from brickwise import config
-from brickwise.operators import reports, segments
+from brickwise.operators import cleaning, reports, sales, segments
+from brickwise.plans.cleaning_jobs import PROPERTIES_CLEAN_SQL
 from brickwise.plans.feature_jobs import BUYER_TABLE_SQL, buyer_table
+from brickwise.sources import tables
 
 # ------------------------------------------------------------ reference SQL
 
@@ -207,6 +209,26 @@ SELECT f.segment_name, f.q1, f.median, f.q3,
 FROM s JOIN f USING (segment_name) GROUP BY f.segment_name, f.q1, f.median, f.q3
 """
 
+REFERRAL_MIX_SQL = f"""
+SELECT segment_name, referral_channel, count(*) AS buyers, coalesce(sum(total_investment), 0.0) AS investment_value
+FROM ({SEGMENTS_SQL}) AS s GROUP BY segment_name, referral_channel
+"""
+
+REPEAT_PURCHASES_SQL = f"""
+WITH p AS (
+  SELECT client_ref, transaction_date_parsed AS day, sale_price_num FROM ({PROPERTIES_CLEAN_SQL}) AS l
+  WHERE client_ref IS NOT NULL AND transaction_date_parsed IS NOT NULL
+),
+f AS (SELECT client_ref, min(day) AS first_day FROM p GROUP BY client_ref),
+b AS (
+  SELECT f.client_ref, f.first_day, min(p.day) AS second_day, sum(p.sale_price_num) AS later
+  FROM f LEFT JOIN p ON p.client_ref = f.client_ref AND p.day > f.first_day GROUP BY f.client_ref, f.first_day
+)
+SELECT segment_name, count(first_day) AS dated_buyers, count(second_day) AS repeat_buyers,
+  median(second_day - first_day) AS median_days, coalesce(CAST(sum(later) AS DOUBLE), 0.0) AS later_investment
+FROM ({SEGMENTS_SQL}) AS s LEFT JOIN b ON s.client_id = b.client_ref GROUP BY segment_name
+"""
+
 
 # ------------------------------------------------------------ shared inputs
 
@@ -339,3 +361,14 @@ def approx_investment_quartiles(
 ) -> DataFrame:
     """Sketch-based quartiles of total investment per segment."""
     return reports.approx_investment_quartiles(stand_in_segments(spark, folder, as_of))
+
+
+def referral_mix(spark: SparkSession, folder: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Buyers and linked investment per segment and referral channel."""
+    return reports.referral_mix(stand_in_segments(spark, folder, as_of))
+
+
+def repeat_purchases(spark: SparkSession, folder: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Per segment: how many buyers buy again, how soon, and what their later purchases bring."""
+    sold = cleaning.properties_clean(cleaning.sold_listings(tables.listing_records(spark, folder)))
+    return sales.repeat_purchases(stand_in_segments(spark, folder, as_of), sold)
