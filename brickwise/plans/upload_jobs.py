@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brickwise import config
 from brickwise.plans.cleaning_jobs import sql_trim
+from brickwise.session import scratch_path
 from brickwise.sources import tables, uploads
+from brickwise.streaming import ingest
+from brickwise.streaming.tables import stream_table
 
 # ------------------------------------------------------------ reference SQL
 # The same field grammar in RE2 syntax (DuckDB), without possessive loops.
@@ -78,11 +82,23 @@ def upload_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.upload_rejects(_lines(spark, folder))
 
 
-def ingest_client_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted records of uploaded client files as raw client rows."""
-    return uploads.ingest_client_uploads(_lines(spark, folder))
+def _ingest(spark: SparkSession, folder: str, kind: str, work_dir: str | None) -> DataFrame:
+    root = work_dir or scratch_path(spark, f"uploads_{kind}")
+    lines = stream_table(spark, folder, tables.UPLOAD_LINES).where(F.col("file_kind") == kind)
+    ingest.start_upload_ingest(lines, f"{root}/tables", f"{root}/checkpoint").awaitTermination()
+    return ingest.accepted_records(spark, f"{root}/tables", kind)
 
 
-def ingest_listing_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted records of uploaded listing files as raw listing rows."""
-    return uploads.ingest_listing_uploads(_lines(spark, folder))
+def ingest_client_uploads(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Accepted records of uploaded client files as raw client rows.
+
+    Accepted records and the quarantine of rejected ones, with their reason, are
+    written under ``work_dir``. Started again with the same folder after a stop,
+    the job goes on where it stopped and writes every record once.
+    """
+    return _ingest(spark, folder, uploads.CLIENT_KIND, work_dir)
+
+
+def ingest_listing_uploads(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Accepted records of uploaded listing files as raw listing rows; written like the client files."""
+    return _ingest(spark, folder, uploads.LISTING_KIND, work_dir)

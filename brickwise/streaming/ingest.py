@@ -1,12 +1,12 @@
 """Streaming ingestion of uploaded CSV lines and streaming answers to filter requests.
 
 Uploads: a file's lines may arrive over several micro-batches, and a record
-can only be read once its file's header is known. Each micro-batch appends
-its lines to a line log, then parses exactly the records that became
-readable in this batch: its own records whose header is known by now, and
-earlier records whose header arrived in this batch. Every record is
-therefore written once, to the accepted table of its kind or to the
-quarantine, and a replayed batch overwrites its own partitions.
+can only be read once its file's header is known. Header lines are kept in
+one table, and records that came before their header wait in another. Each
+micro-batch parses exactly the records that became readable with it: its own
+records whose header is known by now, and waiting records whose header it
+brings. Every record is therefore written once, to the accepted table of its
+kind or to the quarantine, and a replayed batch overwrites its own partitions.
 
 Filter requests: each micro-batch of requests is answered against a buyer
 cube computed once from the full tables, and appended to a results table.
@@ -38,29 +38,16 @@ LINE_SCHEMA = T.StructType(
 
 def upload_paths(root: str) -> dict[str, str]:
     return {
-        "lines": f"{root}/lines",
+        "headers": f"{root}/headers",
+        "waiting": f"{root}/waiting",
         uploads.CLIENT_KIND: f"{root}/client_records",
         uploads.LISTING_KIND: f"{root}/listing_records",
         "rejects": f"{root}/quarantine",
     }
 
 
-def readable_lines(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Lines needed to parse the records that become readable with this batch.
-
-    Records of this batch whose header is known (earlier or now), records
-    logged earlier whose header arrived now, and the header lines of those
-    uploads.
-    """
-    all_lines = earlier.unionByName(batch)
-    headers_now = batch.where(F.col("line_no") == 1).select("upload_id").distinct()
-    headers_known = all_lines.where(F.col("line_no") == 1).select("upload_id").distinct()
-    mine = batch.where(F.col("line_no") > 1).join(headers_known, "upload_id", "left_semi")
-    waiting = earlier.where(F.col("line_no") > 1).join(headers_now, "upload_id", "left_semi")
-    todo = mine.unionByName(waiting)
-    uploads_todo = todo.select("upload_id").distinct()
-    heads = all_lines.where(F.col("line_no") == 1).join(uploads_todo, "upload_id", "left_semi")
-    return todo.unionByName(heads)
+def _lines_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    return read_batches(spark, path, LINE_SCHEMA).where(F.col("batch_id") < batch_id).select(*LINE_COLUMNS)
 
 
 def start_upload_ingest(
@@ -71,27 +58,38 @@ def start_upload_ingest(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = batch.select(*LINE_COLUMNS)
-        write_batch(lines, paths["lines"], batch_id)
-        earlier = read_batches(spark, paths["lines"], LINE_SCHEMA)
-        earlier = earlier.where(F.col("batch_id") < batch_id).select(*LINE_COLUMNS)
-        current = spark.read.parquet(f"{paths['lines']}/batch_id={batch_id}")
-        todo = readable_lines(current, earlier).persist()
+        lines = batch.select(*LINE_COLUMNS).persist()
+        records = lines.where("line_no > 1")
+        new_headers = lines.where("line_no = 1")
+        headers = _lines_before(spark, paths["headers"], batch_id).unionByName(new_headers)
+        woken = _lines_before(spark, paths["waiting"], batch_id).join(new_headers, "upload_id", "left_semi")
+        readable = records.join(headers, "upload_id", "left_semi").unionByName(woken.select(*LINE_COLUMNS))
+        todo = readable.select(*LINE_COLUMNS).unionByName(headers).persist()
+
         write_batch(uploads.accepted_records(todo, uploads.CLIENT_KIND), paths[uploads.CLIENT_KIND], batch_id)
         write_batch(uploads.accepted_records(todo, uploads.LISTING_KIND), paths[uploads.LISTING_KIND], batch_id)
         write_batch(uploads.upload_rejects(todo), paths["rejects"], batch_id)
+        write_batch(records.join(headers, "upload_id", "left_anti").select(*LINE_COLUMNS), paths["waiting"], batch_id)
+        write_batch(new_headers, paths["headers"], batch_id)
         todo.unpersist()
+        lines.unpersist()
 
     writer = lines_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def accepted_records(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """The accepted records of one file kind written so far."""
+    columns = ", ".join(f"{c} string" for c in uploads.KIND_COLUMNS[kind])
+    schema = T._parse_datatype_string(f"upload_id bigint, line_no int, {columns}")
+    return read_batches(spark, upload_paths(root)[kind], schema).drop("batch_id")
+
+
 def upload_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per upload seen so far: kind, accepted and rejected record counts from the written tables."""
     paths = upload_paths(root)
-    seen = read_batches(spark, paths["lines"], LINE_SCHEMA).where(F.col("line_no") == 1)
-    seen = seen.select("upload_id", "file_kind").distinct()
+    seen = read_batches(spark, paths["headers"], LINE_SCHEMA).select("upload_id", "file_kind").distinct()
 
     def counts(path: str, schema: str, name: str) -> DataFrame:
         rows = read_batches(spark, path, T._parse_datatype_string(schema))

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickwise.plans import cleaning_jobs, feature_jobs, request_jobs
+from brickwise.plans import cleaning_jobs, feature_jobs, request_jobs, upload_jobs
 from brickwise.sources import tables, uploads
 from brickwise.streaming import ingest, jobs
 from conftest import assert_same_rows
@@ -130,6 +130,21 @@ def test_upload_ingest_exactly_once(spark, small_dir, stream_dir, tmp_path):
     assert_same_rows(rejects.toPandas(), uploads.upload_rejects(lines).toPandas())
 
 
+def test_upload_job_goes_on_after_a_stop(spark, small_dir, stream_dir, tmp_path):
+    """The job runs over half of the lines, then over the rest; rejected records lie in the quarantine."""
+    work = str(tmp_path / "work")
+    first, final = _restarted(
+        spark, small_dir, stream_dir, tables.UPLOAD_LINES, "line_id",
+        lambda **_: upload_jobs.ingest_client_uploads(spark, stream_dir, work), hashed=True,
+    )
+    lines = tables.upload_lines(spark, small_dir).where(F.col("file_kind") == uploads.CLIENT_KIND)
+    expected = uploads.ingest_client_uploads(lines).toPandas()
+    assert 0 < len(first) < len(expected)
+    assert_same_rows(final.toPandas(), expected)
+    quarantine = spark.read.parquet(ingest.upload_paths(f"{work}/tables")["rejects"]).drop("batch_id")
+    assert_same_rows(quarantine.toPandas(), uploads.upload_rejects(lines).toPandas())
+
+
 def test_filtered_kpis_stream_once(spark, small_dir, stream_dir, tmp_path):
     for name in (tables.CLIENT_RECORDS, tables.LISTING_RECORDS):
         _copy(spark, small_dir, stream_dir, name)
