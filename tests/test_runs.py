@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from brickwise.plans import feature_jobs, model_jobs, report_jobs, request_jobs
-from brickwise.sources import tables
+from brickwise.plans import feature_jobs, model_jobs, report_jobs, request_jobs, runs
+from brickwise.sources import csv_files, tables, uploads
+from conftest import assert_same_rows
 
 
 def test_segments_do_not_depend_on_shuffle_partitions(spark, small_dir):
@@ -44,3 +45,31 @@ def test_every_request_gets_an_export(spark, small_dir, tmp_path):
         headers |= {f.read_text().split("\n")[0] for f in files}
         assert files and (rows or len(files) == 1)
     assert len(headers) == 1 and "client_id" in headers.pop().split(",")
+
+
+def test_csv_keeps_order_padding_quotes_and_line_breaks(spark, tmp_path):
+    """Made-up values that a careless CSV reader or writer changes."""
+    names = [' padded ', 'a,b', 'said "hi"', '"', 'two\nlines', 'back\\slash', None, 'N/A', "", "é漢"]
+    rows = spark.createDataFrame([(i, v, "x") for i, v in enumerate(names * 20)], "n int, name string, other string")
+    path = str(tmp_path / "table")
+    csv_files.write_csv(rows.repartition(7).orderBy("n"), path)
+    back = csv_files.read_raw_csv(spark, path, ["name"]).orderBy("line_no").collect()
+    assert [int(r["n"]) for r in back] == list(range(len(names) * 20))
+    assert [r["name"] for r in back[:10]] == [*names[:7], None, None, "é漢"]
+    with pytest.raises(ValueError, match="lacks required columns: age"):
+        csv_files.read_raw_csv(spark, path, ["age"])
+
+
+def test_run_from_csv_has_the_buyers_of_the_tables(spark, small_dir, tmp_path):
+    """Every column but the segment equals the buyer table once NA tokens are missing values."""
+    for name in (tables.CLIENT_RECORDS, tables.LISTING_RECORDS):
+        raw = tables.read_table(spark, small_dir, name)
+        text = {c: uploads.na_to_null(F.col(c)) for c, kind in raw.dtypes if kind == "string"}
+        raw.withColumns(text).write.parquet(tables.table_path(str(tmp_path), name))
+    out = tmp_path / "run"
+    got = runs.csv_run(spark, small_dir, out_dir=str(out), k_min=2, k_max=2).toPandas()
+    columns = runs.CSV_RUN_COLUMNS[:-1]
+    assert_same_rows(got[columns], feature_jobs.buyer_table(spark, str(tmp_path)).select(*columns).toPandas())
+    assert got["segment_name"].nunique() == 4
+    written = csv_files.read_raw_csv(spark, str(out / "outputs" / "client_segments"), ["segment_name"])
+    assert written.count() == len(got)
