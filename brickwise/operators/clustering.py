@@ -122,7 +122,7 @@ def inertia(labelled: DataFrame, cluster_col: str = "cluster") -> DataFrame:
 
 _SUM_SCHEMA = T.StructType(
     [
-        T.StructField("rid", T.LongType()),
+        T.StructField("rid", T.StringType()),
         T.StructField("labelling", T.IntegerType()),
         T.StructField("target_cluster", T.IntegerType()),
         T.StructField("dist_sum", T.DoubleType()),
@@ -231,7 +231,7 @@ def cluster_distance_sums(
 ) -> DataFrame:
     """For each source row, labelling and target cluster: sum of distances and target count.
 
-    Rows need ``rid`` (long), ``labels`` (array<int>, one cluster id per
+    Rows need ``rid`` (unique text), ``labels`` (array<int>, one cluster id per
     labelling), ``z`` (array<double>) and ``slots`` (array<int>). A task
     holds at most two blocks of about ``block_rows`` rows each.
     """
@@ -274,7 +274,8 @@ def silhouette_scores(sources: DataFrame, sums: DataFrame) -> DataFrame:
 
 
 def _with_rid(labelled: DataFrame) -> DataFrame:
-    return labelled.withColumn("rid", F.xxhash64(F.coalesce(F.col("client_id"), F.lit("\u0000null"))))
+    """Add ``rid``, the client id behind a mark that the NULL id lacks."""
+    return labelled.withColumn("rid", F.coalesce(F.concat(F.lit("="), "client_id"), F.lit("")))
 
 
 def _label_rows(labelled: DataFrame, label_cols: list[str]) -> DataFrame:
