@@ -140,14 +140,18 @@ CLIENTS_CLEAN_COLUMNS = [
 ]
 
 
-def clients_clean(clients: DataFrame, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+def clients_clean(
+    clients: DataFrame, as_of: _dt.date = config.DEFAULT_AS_OF, medians: DataFrame | None = None
+) -> DataFrame:
     """One typed row per trimmed client id, from its first raw row.
 
-    Medians of age and score are taken over all raw rows before
-    deduplication and fill the kept row's gaps.
+    Medians of age and score fill the kept row's gaps. They are taken over all
+    raw rows before deduplication, unless ``medians`` holds those of another run
+    (one row: median_age, median_satisfaction_score).
     """
     rows = clean_client_rows(clients, as_of).select(*CLIENTS_CLEAN_COLUMNS)
-    medians = column_medians(rows, ["age", "satisfaction_score"])
+    if medians is None:
+        medians = column_medians(rows, ["age", "satisfaction_score"])
     kept = first_row_per_client(rows)
     filled = kept.join(F.broadcast(medians), how="cross").withColumns(
         {

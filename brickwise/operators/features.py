@@ -176,9 +176,14 @@ BUYER_TABLE_COLUMNS = [
 ]
 
 
-def zero_filled_buyers(clients: DataFrame, listings: DataFrame, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
-    """Cleaned clients joined to their property features, zero-filled."""
-    cleaned = clients_clean(clients, as_of)
+def zero_filled_buyers(
+    clients: DataFrame,
+    listings: DataFrame,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
+    medians: DataFrame | None = None,
+) -> DataFrame:
+    """Cleaned clients joined to their property features, zero-filled; ``medians`` as in ``clients_clean``."""
+    cleaned = clients_clean(clients, as_of, medians)
     features = property_features(properties_clean(sold_listings(listings)))
     return zero_fill(join_purchases(cleaned, features))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +75,21 @@ def test_run_from_csv_has_the_buyers_of_the_tables(spark, small_dir, tmp_path):
     assert got["segment_name"].nunique() == 4
     written = csv_files.read_raw_csv(spark, str(out / "outputs" / "client_segments"), ["segment_name"])
     assert written.count() == len(got)
+
+
+def test_no_drift_between_equal_runs(spark, small_dir):
+    late = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    assert runs.segment_drift(spark, small_dir, cutoff=late).count() == 0
+
+
+def test_new_clients_get_the_stored_segments(spark, small_dir, tmp_path):
+    got = runs.score_new_clients(spark, small_dir, out_dir=str(tmp_path)).toPandas()
+    all_buyers = feature_jobs.buyer_table(spark, small_dir).toPandas().set_index("client_id")
+    early = tables.client_records(spark, small_dir).where(F.col("received_at") < "2025-07-01T00:00:00Z")
+    known = {r[0].strip() for r in early.select("client_id").collect() if r[0] is not None}
+    assert set(got["client_id"]) == {c for c in all_buyers.index if c is not None} - known
+    _, names, meta = runs.load_model(spark, f"{tmp_path}/model")
+    assert set(got["segment_name"]) <= {r["segment_name"] for r in names.collect()}
+    buyers = all_buyers.loc[got["client_id"]]
+    assert list(got["total_investment"]) == list(buyers["total_investment"])
+    assert list(got["luxury_flag"] == 1) == list(buyers["avg_sale_price"] >= meta["luxury_threshold"])
