@@ -6,9 +6,9 @@ leaf, lines belong to one template if they agree in every token at either the
 even or the odd places, so at least half of the tokens hold and the others may
 vary.
 
-A template recurs if it stands in several documents amid different lines. Lines
-of documents that are copies of each other always stand amid the same ones, so
-copied documents do not lose their text.
+A template recurs if it stands in several documents that are no near copies of
+each other. Near copies, found by sketches of their word n-grams, count as one
+document, so text does not go because it was copied.
 """
 
 from __future__ import annotations
@@ -16,10 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brickwise.llm.components import components
 from brickwise.session import materialize
 
 VARIABLE = "<*>"
 DEPTH = 3
+#: Least n-gram hashes that stand for a text, and how many of them look for its near copies.
+SKETCH = 32
+LOOKED_UP = 12
+#: Hundredths of their n-grams that near copies share.
+NEAR = 50
 #: A whole token that holds a digit; the repeats are possessive, so each sign is read once.
 _WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
@@ -28,59 +34,82 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _leaf_and_templates(line: Column) -> Column:
-    """Leaf of a line's tokens, and the one or two templates below it that the line may follow."""
-    tokens = F.split(F.trim(line), r"[ \t]+", -1)
+def _leaf_and_words(line: Column) -> Column:
+    """Leaf of a line and the hashes of its tokens; null for a blank line."""
+    hashes = F.transform(F.split(F.trim(line), r"[ \t]+", -1), lambda x: F.hash(x))
 
-    def tree(t: Column) -> Column:
-        def held(parity: int) -> Column:
-            return F.xxhash64(F.lit(parity), F.size(t), F.filter(t, lambda x, i: (i < DEPTH) | (i % 2 == parity)))
+    def tree(words: Column) -> Column:
+        return F.struct(F.xxhash64(F.size(words), F.slice(words, 1, DEPTH)).alias("leaf"), words.alias("words"))
 
-        leaf = F.xxhash64(F.size(t), F.slice(t, 1, DEPTH))
-        return F.struct(leaf.alias("leaf"), F.array(held(0), held(1)).alias("templates"))
+    # An array of one binds the hashes, which are then made once.
+    return F.when(F.trim(line) != "", F.transform(F.array(hashes), tree)[0])
 
-    # An array of one binds the tokens, which are then split once.
-    return F.when(F.trim(line) != "", F.transform(F.array(tokens), tree)[0])
+
+def near_copies(docs: DataFrame) -> DataFrame:
+    """Rows (text_id, copied): the group of every text in ``docs`` (text_id, text) that has near copies."""
+
+    def sketch(words: Column) -> Column:
+        grams = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+        return F.slice(F.sort_array(F.array_distinct(grams)), 1, SKETCH)
+
+    words = F.split(F.trim("text"), r"\s+", -1)
+    sketches = materialize(
+        docs.select("text_id", F.transform(F.array(words), sketch)[0].alias("sketch")).dropDuplicates(["text_id"])
+    )
+    keys = sketches.select("text_id", F.explode(F.slice("sketch", 1, LOOKED_UP)).alias("key"))
+    first = keys.groupBy("key").agg(F.min("text_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = keys.join(first, "key").where("text_id != first").select("text_id", "first").distinct()
+    both = pairs.join(sketches, "text_id").join(
+        sketches.select(F.col("text_id").alias("first"), F.col("sketch").alias("other")), "first"
+    )
+    union = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
+    common = F.array_intersect(F.array_intersect("sketch", "other"), union)
+    near = both.where(100 * F.size(common) >= NEAR * F.size(union))
+    return components(near.select(F.col("text_id").alias("a"), F.col("first").alias("b"))).select(
+        F.col("node").alias("text_id"), F.col("component").alias("copied")
+    )
 
 
 def recurring_lines(docs: DataFrame, least: int = 5) -> DataFrame:
     """Rows (doc_id, text_id, dropped): the places, from 0, of each document's lines with a recurring template.
 
-    A template recurs if it has at least ``least`` different neighbours, before or
-    after it, and no fewer than half as many as there are documents with it.
-    ``text_id`` is the text's hash, which tells apart rows that repeat a doc_id.
+    A template recurs if at least ``least`` documents have it, where near copies
+    count as one, and so do all documents that hold nothing else. ``text_id`` is
+    the text's hash, which tells apart rows that repeat a doc_id.
     """
+    docs = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     masked = F.regexp_replace("text", _WITH_DIGIT, VARIABLE)
-    parsed = docs.where("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_id"), F.transform(_lines(masked), _leaf_and_templates).alias("lines")
-    )
-    placed = parsed.select("doc_id", "text_id", "lines.leaf", F.posexplode("lines.templates").alias("at", "templates")).where(
-        "templates is not null"
-    )
-    edge = F.xxhash64("text_id", "at")  # nothing before or after: a neighbour of its own
+    parsed = docs.select("doc_id", "text_id", F.transform(_lines(masked), _leaf_and_words).alias("lines"))
+    alone = F.size(F.filter("lines", lambda x: x.isNotNull())) == 1
     rows = materialize(
-        placed.select(
-            "doc_id",
-            "text_id",
-            "at",
-            F.coalesce(F.get("leaf", F.col("at") - 1), edge).alias("before"),
-            F.coalesce(F.get("leaf", F.col("at") + 1), edge).alias("after"),
-            F.explode("templates").alias("template"),
-        )
+        parsed.select("doc_id", "text_id", alone.alias("alone"), F.posexplode("lines").alias("at", "parsed"))
+        .where("parsed is not null")
+        .select("doc_id", "text_id", "alone", "at", "parsed.leaf", "parsed.words")
     )
-    # Nearly all templates stand once; neighbours are only counted for the others.
-    several = rows.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    found = materialize(rows.join(several, "template", "left_semi"))
-    often = (
-        found.groupBy("template")
-        .agg(
-            F.greatest(F.approx_count_distinct("before"), F.approx_count_distinct("after")).alias("spread"),
-            F.approx_count_distinct("text_id").alias("documents"),
+    # Most leaves hold few lines; templates are only made below the others.
+    several = rows.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    lines = materialize(rows.join(several, "leaf", "left_semi"))
+
+    def held(parity: int) -> Column:
+        return F.xxhash64(F.lit(parity), "leaf", F.filter("words", lambda x, i: i % 2 == parity))
+
+    templates = F.array(held(0), held(1))
+    found = materialize(
+        lines.select(
+            "doc_id", "text_id", "alone", "at", F.explode(templates).alias("template")
         )
-        .where((F.col("spread") >= least) & (2 * F.col("spread") >= F.col("documents")))
     )
-    return (
+    often = found.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    copied = F.when(F.col("alone"), F.lit(0)).otherwise(F.coalesce("copied", "text_id"))
+    recurring = (
         found.join(often, "template", "left_semi")
+        .join(near_copies(docs), "text_id", "left")
+        .groupBy("template")
+        .agg(F.approx_count_distinct(copied).alias("documents"))
+        .where(F.col("documents") >= least)
+    )
+    return (
+        found.join(recurring, "template", "left_semi")
         .groupBy("doc_id", "text_id")
         .agg(F.sort_array(F.collect_set("at")).alias("dropped"))
     )

@@ -187,6 +187,19 @@ def test_recurring_lines_go_and_copied_documents_stay(spark):
     assert [r.text for r in got[40:]] == ODD
 
 
+def test_near_copies_keep_their_lines(spark):
+    rng = random.Random(9)
+    texts = []
+    for size in (3, 1):
+        base = [prose(rng, 30).split() for _ in range(size)]
+        for i in range(12):
+            lines = [list(line) for line in base]
+            lines[i % size][5 + i] = f"edit{WORDS[i]}"
+            texts.append("\n".join(map(" ".join, lines)))
+    got = without_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == texts
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).where("false")
     bench = docs.select(F.col("doc_id").alias("item_id"), "text")
