@@ -105,7 +105,7 @@ def recurring_lines(docs: DataFrame, least: int = 5) -> DataFrame:
         found.join(often, "template", "left_semi")
         .join(near_copies(docs), "text_id", "left")
         .groupBy("template")
-        .agg(F.approx_count_distinct(copied).alias("documents"))
+        .agg(F.count_distinct(copied).alias("documents"))
         .where(F.col("documents") >= least)
     )
     return (

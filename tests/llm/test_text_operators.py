@@ -200,6 +200,14 @@ def test_near_copies_keep_their_lines(spark):
     assert [r.text for r in got] == texts
 
 
+def test_every_line_of_a_recurring_block_goes(spark):
+    rng = random.Random(10)
+    footer = "\n".join(prose(rng, 6) for _ in range(4))
+    bodies = [prose(rng, 60) for _ in range(5)]
+    got = without_recurring_lines(documents(spark, [f"{b}\n{footer}" for b in bodies])).orderBy("doc_id").collect()
+    assert [r.text for r in got] == bodies
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).where("false")
     bench = docs.select(F.col("doc_id").alias("item_id"), "text")
