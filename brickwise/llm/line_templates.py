@@ -3,8 +3,8 @@
 Lines go down a tree of fixed depth: first by their number of tokens, then by
 their leading tokens, with every token that holds a digit generalised. Below a
 leaf, lines belong to one template if they agree in every token at either the
-even or the odd places, so at least half of the tokens hold and the others may
-vary.
+even or the odd places, or in every token that is common at its place. At least
+half of the tokens hold, and the others may vary.
 
 A template recurs if it stands in several documents that are no near copies of
 each other. Near copies, found by sketches of their word n-grams, count as one
@@ -13,7 +13,7 @@ document, so text does not go because it was copied.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickwise.llm.components import components
@@ -70,6 +70,24 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
+def _common_words(lines: DataFrame, least: int) -> DataFrame:
+    """Rows (leaf, line, common): the template by common tokens of each different line that has varying ones.
+
+    A token is common if at least ``least`` lines of its leaf have it at its place.
+    """
+    different = lines.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.first("words").alias("words"))
+    tokens = different.select("leaf", "line", "n", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
+    held = F.sum("n").over(Window.partitionBy("leaf", "place", "word")) >= least
+    fixed = F.sort_array(F.collect_list(F.when(F.col("held"), F.struct("place", "word"))))
+    return (
+        tokens.withColumn("held", held)
+        .groupBy("leaf", "line", "size")
+        .agg(fixed.alias("fixed"))
+        .where((F.size("fixed") < F.col("size")) & (2 * F.size("fixed") >= F.col("size")))
+        .select("leaf", "line", F.xxhash64("leaf", "fixed").alias("common"))
+    )
+
+
 def recurring_lines(docs: DataFrame, least: int = 5) -> DataFrame:
     """Rows (doc_id, text_id, dropped): the places, from 0, of each document's lines with a recurring template.
 
@@ -88,14 +106,14 @@ def recurring_lines(docs: DataFrame, least: int = 5) -> DataFrame:
     )
     # Most leaves hold few lines; templates are only made below the others.
     several = rows.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    lines = materialize(rows.join(several, "leaf", "left_semi"))
+    lines = materialize(rows.join(several, "leaf", "left_semi").withColumn("line", F.xxhash64("words")))
 
     def held(parity: int) -> Column:
         return F.xxhash64(F.lit(parity), "leaf", F.filter("words", lambda x, i: i % 2 == parity))
 
-    templates = F.array(held(0), held(1))
+    templates = F.array_compact(F.array(held(0), held(1), "common"))
     found = materialize(
-        lines.select(
+        lines.join(_common_words(lines, least), ["leaf", "line"], "left").select(
             "doc_id", "text_id", "alone", "at", F.explode(templates).alias("template")
         )
     )

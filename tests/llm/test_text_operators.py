@@ -208,6 +208,14 @@ def test_every_line_of_a_recurring_block_goes(spark):
     assert [r.text for r in got] == bodies
 
 
+def test_lines_with_varying_words_side_by_side_go(spark):
+    rng = random.Random(11)
+    bodies = [prose(rng, 40) for _ in range(12)]
+    texts = [f"{b}\nPosted in the forum by {WORDS[i]} {WORDS[-i - 1]}" for i, b in enumerate(bodies)]
+    got = without_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == bodies
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).where("false")
     bench = docs.select(F.col("doc_id").alias("item_id"), "text")
