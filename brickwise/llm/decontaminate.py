@@ -1,10 +1,9 @@
 """Find training documents that hold copies of benchmark items, edited ones included.
 
-Each item's word n-grams are counted over the whole corpus. The rarest of every
-few neighbouring n-grams become its seeds, so a seed is rare compared with the
-words around it and every stretch of an item keeps one. A seed found in a
-document marks a passage about as long as the item, and Smith-Waterman
-alignment of its words with the item's decides.
+Every word n-gram of an item is a seed, so any stretch that an edited copy keeps
+can find it. A seed found in a document marks a passage about as long as the
+item. Passages that hold too few of the item's words to be a copy leave at once,
+and for the others Smith-Waterman alignment of the words decides.
 
 Items are worked off in blocks of bounded text. Only a block's items and seeds
 are sent to the executors; documents are never shuffled.
@@ -26,7 +25,6 @@ from brickwise.session import ship_package
 
 BLOCK_CHARS = 4_000_000
 SEED_WORDS = 3
-NEIGHBOURS = 4
 _SIEVE_BITS = 22
 
 
@@ -58,36 +56,6 @@ def _all_seeds(items: Words) -> Seeds:
     return Seeds(grams[order], item[order], (starts - items.first[item])[order])
 
 
-def _corpus_counts(docs: DataFrame, seeds: Seeds) -> np.ndarray:
-    """How often each seed stands in the corpus."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds.keys), np.int64)
-        for batch in chunks(batches):
-            _, grams = ngrams(split_words(batch.column("text"), ALPHANUMERIC, fold_case=True), SEED_WORDS)
-            total += np.bincount(seeds.find(grams)[1], minlength=len(total))
-        met = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([met, total[met]], ["seed", "n"])
-
-    counts = np.zeros(len(seeds.keys), np.int64)
-    for seed, n in docs.mapInArrow(run, "seed long, n long").groupBy("seed").agg(F.sum("n")).toLocalIterator():
-        counts[seed] = n
-    return counts
-
-
-def _rarest(seeds: Seeds, counts: np.ndarray) -> Seeds:
-    """The rarest of every NEIGHBOURS successive n-grams of an item; the first, if several are."""
-    order = np.lexsort((seeds.at, seeds.item))
-    item, counts = seeds.item[order], counts[order]
-    kept = np.zeros(len(order), bool)
-    first = np.flatnonzero(np.concatenate(([True], item[1:] != item[:-1])))
-    for a, b in zip(first, np.append(first[1:], len(item))):
-        for low in range(a, max(a + 1, b - NEIGHBOURS + 1)):
-            kept[low + np.argmin(counts[low : min(b, low + NEIGHBOURS)])] = True
-    chosen = np.sort(order[kept])
-    return Seeds(seeds.keys[chosen], seeds.item[chosen], seeds.at[chosen])
-
-
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """Smith-Waterman score of two word sequences, and the passage word where that alignment ends.
 
@@ -138,10 +106,15 @@ def _matches(docs: DataFrame, ids: np.ndarray, items: Words, seeds: Seeds, perce
             for a, b in zip(edges, np.append(edges[1:], len(doc))) if len(doc) else ():
                 text = words.hashes[words.first[doc[a]] : words.first[doc[a] + 1]]
                 target = items.hashes[items.first[item[a]] : items.first[item[a] + 1]]
+                needed = max(least, -(-percent * len(target) // 100))
                 score, end = max(
-                    (score, low + end)
-                    for low, high in _passages(start[a:b], len(target), len(text))
-                    for score, end in [align(target, text[low:high])]
+                    (
+                        (score, low + end)
+                        for low, high in _passages(start[a:b], len(target), len(text))
+                        if (target[:, None] == text[low:high]).any(1).sum() >= needed  # no alignment scores more
+                        for score, end in [align(target, text[low:high])]
+                    ),
+                    default=(0, 0),
                 )
                 if score >= least and 100 * score >= percent * len(target):
                     found.append((doc[a], ids[item[a]], score / len(target), end))
@@ -186,8 +159,6 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, percent: int = 50, least
             continue
         batch = rows.to_batches()[0]
         words = split_words(batch.column("text"), ALPHANUMERIC, fold_case=True)
-        every = _all_seeds(words)
-        seeds = _rarest(every, _corpus_counts(docs, every)) if len(every.keys) else every
         ids = batch.column("item_id").to_numpy(zero_copy_only=False)
-        found.append(_matches(docs, ids, words, seeds, percent, least))
+        found.append(_matches(docs, ids, words, _all_seeds(words), percent, least))
     return reduce(DataFrame.unionByName, found[1:] or found)

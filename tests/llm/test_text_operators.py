@@ -96,6 +96,15 @@ def test_edited_benchmark_items_are_found(spark):
     assert found[1, 0] == 1.0 and 0.7 < found[2, 1] < 1.0
 
 
+def test_copies_with_every_sixth_word_replaced_are_found(spark):
+    rng = random.Random(12)
+    items = [prose(rng, 30) for _ in range(20)]
+    texts = [" ".join(f"new{i}x{n}" if n % 6 == 5 else w for n, w in enumerate(t.split())) for i, t in enumerate(items)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = benchmark_copies(documents(spark, texts), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(20)}
+
+
 def test_languages_and_mixtures(spark):
     rng = random.Random(4)
     sides = {"aa": WORDS[:24], "bb": WORDS[24:]}
