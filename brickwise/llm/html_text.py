@@ -1,7 +1,8 @@
 """Render HTML pages as plain text, laid out as a reader would see them.
 
 Start and end tags build the tree of open elements, with the end tags that HTML
-lets authors leave out. Hidden elements are left out with all they hold. Blocks
+lets authors leave out. Hidden elements are part of the tree, but nothing in them
+shows. Blocks
 stand on lines of their own, paragraphs are set apart by an empty line, list
 items carry their marker and depth, and table cells are aligned in columns.
 """
@@ -46,8 +47,11 @@ IMPLIED_ENDS = [
     ({"tr"}, {"tr", *_CELLS}, {"table"}),
     (_ROWS, {*_ROWS, "tr", *_CELLS}, {"table"}),
     (BLOCKS - {"option", "optgroup", "body", "html"}, {"p"}, {"table", "td", "th", "li", "div", "button", "body"}),
-    (BLOCKS - {"html"} | {"a", "span"}, {"head"}, set()),
 ]
+#: What may stand in a head; any other element or text ends it.
+HEAD_CONTENT = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+#: No tag inside these ends an element around them.
+SCOPES = {"object", "svg", "template"}
 _TEXT, _AS_IS, _LINE, _GAP = range(4)
 
 
@@ -59,6 +63,7 @@ class Element:
     pieces: list | None = None
     rows: list = field(default_factory=list)
     items: int = 0
+    hidden: bool = False
 
 
 def layout(pieces: list[tuple[int, str]]) -> str:
@@ -111,34 +116,42 @@ class Renderer:
         self.open = [Element("", [])]
         self.holders = [self.open[0]]
         self.counts: dict[str, int] = {}
+        self.unseen = 0
 
     def text(self, raw: str) -> None:
-        if raw:
+        if self.open[-1].tag == "head" and raw.strip():
+            self._close()
+        if raw and not self.unseen:
             kind = _AS_IS if self.counts.get("pre") else _TEXT
             text = html.unescape(raw)
             if kind == _TEXT or text.strip("\n"):
                 self.holders[-1].pieces.append((kind, text.strip("\n") if kind == _AS_IS else text))
 
-    def start(self, tag: str) -> None:
+    def start(self, tag: str, hidden: bool = False) -> None:
+        if self.open[-1].tag == "head" and tag not in HEAD_CONTENT:
+            self._close()
         for starts, ends, bounds in IMPLIED_ENDS:
             if tag in starts and any(self.counts.get(e) for e in ends):
                 self._end_implied(ends, bounds)
-        self._break(tag)
-        if tag == "br":
+        if not hidden:
+            self._break(tag)
+        if tag == "br" and not self.unseen:
             self.holders[-1].pieces.append((_LINE, ""))
         if tag in VOID:
             return
-        element = Element(tag, [] if tag in {"li", "table", *_CELLS} else None)
+        self.unseen += hidden
+        element = Element(tag, [] if tag in {"li", "table", *_CELLS} and not self.unseen else None, hidden=hidden)
         self.open.append(element)
         self.counts[tag] = self.counts.get(tag, 0) + 1
         if element.pieces is not None:
             self.holders.append(element)
-        if tag == "tr":
+        if tag == "tr" and not self.unseen:
             self._nearest({"table"}).rows.append([])
 
     def end(self, tag: str) -> None:
         if self.counts.get(tag):
-            while self._close() != tag:
+            around = next(e.tag for e in reversed(self.open) if e.tag == tag or e.tag in SCOPES)
+            while around == tag and self._close() != tag:
                 pass
 
     def finish(self) -> str:
@@ -152,14 +165,14 @@ class Renderer:
             if tag in ends:
                 while len(self.open) > depth:
                     self._close()
-            elif tag in bounds:
+            elif tag in bounds or tag in SCOPES:
                 return
 
     def _nearest(self, tags: set[str]) -> Element:
         return next((e for e in reversed(self.open) if e.tag in tags), self.open[0])
 
     def _break(self, tag: str) -> None:
-        if tag in BLOCKS:
+        if tag in BLOCKS and not self.unseen:
             nested = tag in {"ul", "ol"} and self.counts.get("li")
             self.holders[-1].pieces.append((_GAP if tag in SPACED and not nested else _LINE, ""))
 
@@ -186,7 +199,9 @@ class Renderer:
                 mark = f"{around.items}. " if around.tag == "ol" else "- "
                 if text:
                     self.holders[-1].pieces.append((_AS_IS, mark + _LINE_START.sub(" " * len(mark), text)))
-        self._break(tag)
+        if not element.hidden:
+            self._break(tag)
+        self.unseen -= element.hidden
         return tag
 
 
@@ -204,10 +219,9 @@ def page_text(page: str | None) -> str:
     """All visible text of one page; empty for a null page."""
     page = page or ""
     renderer = Renderer()
-    at, unseen, depth = 0, "", 0
+    at = 0
     while found := _MARKUP.search(page, at):
-        if not unseen:
-            renderer.text(page[at : found.start()])
+        renderer.text(page[at : found.start()])
         at = found.end()
         closing, tag, attributes = (found[i] if found[2] is not None else found[i + 3] for i in (1, 2, 3))
         if tag is None:
@@ -215,21 +229,14 @@ def page_text(page: str | None) -> str:
         tag = tag.lower()
         if not closing and tag in RAW:
             end = re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE).search(page, at)
-            if not unseen and not _is_hidden(tag, attributes):
+            if not _is_hidden(tag, attributes):
                 renderer.text(page[at : end.start() if end else len(page)])
             at = end.end() if end else len(page)
-        elif unseen:
-            depth += (tag == unseen) * (-1 if closing else 1)
-            if not depth or unseen == "head" and tag == "body":
-                unseen = ""
         elif closing:
             renderer.end(tag)
-        elif tag not in VOID and _is_hidden(tag, attributes):
-            unseen, depth = tag, 1
-        else:
-            renderer.start(tag)
-    if not unseen:
-        renderer.text(page[at:])
+        elif tag != "svg" or not attributes.endswith("/"):
+            renderer.start(tag, tag not in VOID and _is_hidden(tag, attributes))
+    renderer.text(page[at:])
     return renderer.finish()
 
 

@@ -146,6 +146,10 @@ def test_top_k_matches_brute_force(spark):
         ("x<div hidden>no<div>no</div></div><p style='display: none'>no</p><script>'</p>'</script>y", "xy"),
         ("<pre>a\n  b</pre>1 < 2 </div> <b", "a\n  b\n\n1 < 2 <b"),
         ("<div>" * 3000 + "deep", "deep"),
+        ("<p hidden>a<p>b", "b"),
+        ("<ul><li hidden>a<li>b</ul>c", "- b\n\nc"),
+        ("<html><head><title>t</title><h1>a</h1>b", "a\n\nb"),
+        ("<p>a<template><p>b</p></template>c", "ac"),
     ],
 )
 def test_pages_read_as_shown(page, text):
