@@ -23,7 +23,6 @@ from brickwise.session import ship_package
 UNDETERMINED = "und"
 BIN_BITS = 15
 ROUNDS = 12
-MOST_LANGUAGES = 4
 _SMOOTHING = 0.5
 
 _letters = np.zeros(256, np.uint32)
@@ -112,7 +111,7 @@ def _mixtures(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.nd
         weight = np.add.reduceat(part, starts, axis=0) / n[filled][:, None]
     order = np.argsort(-weight, axis=1, kind="stable")
     best, chosen = np.full(len(filled), np.inf), weight
-    for k in range(1, min(MOST_LANGUAGES, odds.shape[1]) + 1):
+    for k in range(1, odds.shape[1] + 1):
         allowed = np.zeros_like(weight)
         np.put_along_axis(allowed, order[:, :k], 1, axis=1)
         some = weight * allowed + 1e-9 * allowed

@@ -105,6 +105,15 @@ def test_copies_with_every_sixth_word_replaced_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(20)}
 
 
+def test_a_text_in_six_languages_names_them_all(spark):
+    rng = random.Random(13)
+    sides = {f"l{i}": WORDS[8 * i : 8 * i + 8] for i in range(6)}
+    say = lambda lang, n: " ".join(rng.choice(sides[lang]) for _ in range(n))
+    labelled = spark.createDataFrame([(say(x, 60), x) for x in [*sides] * 10], "text string, lang string")
+    (got,) = identify(documents(spark, [" ".join(say(x, 60) for x in sides)]), train(labelled)).collect()
+    assert sorted(got.languages) == sorted(sides)
+
+
 def test_languages_and_mixtures(spark):
     rng = random.Random(4)
     sides = {"aa": WORDS[:24], "bb": WORDS[24:]}
