@@ -98,7 +98,7 @@ def _mixtures(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.nd
     filled = np.flatnonzero(n)
     shares = np.zeros((len(column), len(model.languages)))
     known = np.zeros(len(column), bool)
-    if not len(filled):
+    if not len(filled) or not model.languages:
         return shares, n, known
     by_word = np.add.reduceat(model.likelihood[bins], words, axis=0)
     top = by_word.max(1, keepdims=True)

@@ -3,7 +3,8 @@
 Documents without a recognisable language leave first. Then boilerplate lines
 go, one document of each group of near copies stays, documents that hold
 benchmark items leave, and the rest is encoded. Each stage's result is written
-to the shared folder of the cluster and read again by the next.
+to the shared folder of the cluster and read again by the next. Rows are told
+apart by a key of their own, as a doc_id may be missing or repeat.
 """
 
 from __future__ import annotations
@@ -16,14 +17,32 @@ from brickwise.llm.jaccard_join import near_duplicates
 from brickwise.llm.language_mixture import UNDETERMINED, identify, train
 from brickwise.llm.line_templates import without_recurring_lines
 from brickwise.llm.pieces import encode_documents
-from brickwise.session import scratch_path
+from brickwise.session import scratch_path, stored
 from brickwise.sources.tables import table_path
 
+ROW = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row; stored when it is new, so that it stays the same."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus/keyed")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language; only texts without any letter have none."""
-    known = identify(docs, train(docs)).where(F.col("lang_pred") != UNDETERMINED).select("doc_id")
-    return docs.join(known, "doc_id", "left_semi")
+    """Documents whose text has a language; only texts without any letter have none.
+
+    Without any labelled text to learn from, all documents with letters stay.
+    """
+    docs = _keyed(docs)
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = identify(_by_row(docs), model).where(F.col("lang_pred") != UNDETERMINED)
+    return docs.join(known.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,15 +51,18 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least doc_id of each group of near copies."""
-    first = near_duplicates(docs, size=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The first row of each group of near copies."""
+    docs = _keyed(docs)
+    first = near_duplicates(_by_row(docs), size=5, percent=80).where("doc_id = component_id")
+    return docs.join(first.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return docs.join(benchmark_copies(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    docs = _keyed(docs)
+    held = benchmark_copies(_by_row(docs), items).select(F.col("doc_id").alias(ROW)).distinct()
+    return docs.join(held, ROW, "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

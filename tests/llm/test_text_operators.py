@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from brickwise.llm import chat_format, personal_data
 from brickwise.llm.components import components
 from brickwise.llm.decontaminate import benchmark_copies
@@ -238,6 +239,17 @@ def test_lines_with_varying_words_side_by_side_go(spark):
     assert [r.text for r in got] == bodies
 
 
+def test_corpus_rows_without_an_id_or_label_stay_and_repeats_go(spark):
+    rng = random.Random(14)
+    a, b, c = (prose(rng, 30) for _ in range(3))
+    for lang in (None, "aa"):
+        rows = [(None, a, lang), (1, b, lang), (1, b, lang), (1, c, lang), (2, "12 !?", lang)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        kept = corpus_pipeline.keep_originals(spark, corpus_pipeline.keep_languages(spark, docs, ""), "")
+        assert sorted(r.text for r in kept.collect()) == sorted([a, b, c])
+    assert [r.lang_pred for r in identify(docs, train(docs.where("false"))).collect()] == ["und"] * 5
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).where("false")
     bench = docs.select(F.col("doc_id").alias("item_id"), "text")
