@@ -52,7 +52,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
         grams = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
         return F.slice(F.sort_array(F.array_distinct(grams)), 1, SKETCH)
 
-    words = F.split(F.trim("text"), r"\s+", -1)
+    spaced = F.replace(F.replace("text", F.lit("\n"), F.lit(" ")), F.lit("\t"), F.lit(" "))
+    words = F.transform(F.split(spaced, " ", -1), lambda w: F.hash(w))
     sketches = materialize(
         docs.select("text_id", F.transform(F.array(words), sketch)[0].alias("sketch")).dropDuplicates(["text_id"])
     )
@@ -97,10 +98,11 @@ def recurring_lines(docs: DataFrame, least: int = 5) -> DataFrame:
     """
     docs = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     masked = F.regexp_replace("text", _WITH_DIGIT, VARIABLE)
-    parsed = docs.select("doc_id", "text_id", F.transform(_lines(masked), _leaf_and_words).alias("lines"))
-    alone = F.size(F.filter("lines", lambda x: x.isNotNull())) == 1
+    parsed = F.transform(_lines(masked), _leaf_and_words)
+    alone = ~F.contains(F.btrim("text", F.lit(" \n")), F.lit("\n"))
+    # The outer form adds no row here, and keeps Spark from parsing once more to filter empty arrays.
     rows = materialize(
-        parsed.select("doc_id", "text_id", alone.alias("alone"), F.posexplode("lines").alias("at", "parsed"))
+        docs.select("doc_id", "text_id", alone.alias("alone"), F.posexplode_outer(parsed).alias("at", "parsed"))
         .where("parsed is not null")
         .select("doc_id", "text_id", "alone", "at", "parsed.leaf", "parsed.words")
     )
