@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickwise.llm.decontaminate import benchmark_copies
+from brickwise.llm.filter_audit import counters, order_effects, start_counting
 from brickwise.llm.html_text import extract_text
 from brickwise.llm.jaccard_join import near_duplicates
 from brickwise.llm.language_mixture import identify, train
@@ -14,7 +15,9 @@ from brickwise.llm.personal_data import personal_data, span_list, train_judge
 from brickwise.llm.pieces import encode_documents
 from brickwise.llm.repeated_passages import without_repeats
 from brickwise.llm.top_k import top_k
+from brickwise.session import scratch_path
 from brickwise.sources.tables import table_path
+from brickwise.streaming.tables import stream_table
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +82,19 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return without_recurring_lines(_table(spark, folder, "documents")).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def filter_interactions(spark: SparkSession, folder: str, batches: int = 4, work_dir: str | None = None) -> DataFrame:
+    """What five quality filters remove from each language's documents, in every order of running them.
+
+    Reads the files in about ``batches`` micro-batches; with the ``work_dir`` of an earlier call, only new files.
+    """
+    work_dir = work_dir or scratch_path(spark, "filter_audit")
+    table = _table(spark, folder, "documents")
+    docs = stream_table(spark, folder, "documents", -(-len(table.inputFiles()) // batches))
+    wanted = spark.createDataFrame([(max(64, table.count() // 10_000),)], "buckets int")
+    wanted.write.mode("ignore").parquet(f"{work_dir}/buckets")
+    buckets = spark.read.parquet(f"{work_dir}/buckets").first()["buckets"]
+    query = start_counting(docs, _table(spark, folder, "labels"), f"{work_dir}/counters", f"{work_dir}/checkpoint", buckets)
+    query.awaitTermination()
+    return order_effects(counters(spark, f"{work_dir}/counters"))
