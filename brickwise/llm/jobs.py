@@ -11,6 +11,7 @@ from brickwise.llm.html_text import extract_text
 from brickwise.llm.jaccard_join import near_duplicates
 from brickwise.llm.language_mixture import identify, train
 from brickwise.llm.line_templates import without_recurring_lines
+from brickwise.llm.ngram_model import document_scores
 from brickwise.llm.personal_data import personal_data, span_list, train_judge
 from brickwise.llm.pieces import encode_documents
 from brickwise.llm.repeated_passages import without_repeats
@@ -98,3 +99,10 @@ def filter_interactions(spark: SparkSession, folder: str, batches: int = 4, work
     query = start_counting(docs, _table(spark, folder, "labels"), f"{work_dir}/counters", f"{work_dir}/checkpoint", buckets)
     query.awaitTermination()
     return order_effects(counters(spark, f"{work_dir}/counters"))
+
+
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, by a bigram model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scores = document_scores(_table(spark, folder, "documents").withColumn("training", ~held_out), order=2)
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), *scores.columns[2:])
