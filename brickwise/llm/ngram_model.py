@@ -26,8 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickwise.llm.fingerprints import chunks, mix, split_words
-from brickwise.llm.shared_keys import partition_count
-from brickwise.session import materialize, ship_package, stored
+from brickwise.session import ship_package, stored
 
 BLOCK_WORDS = 1 << 21
 SHARD_GRAMS = 1 << 20
@@ -332,8 +331,7 @@ def document_scores(docs: DataFrame, order: int = 2) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("training", F.lit(False)).alias("training"))
-    # Dealt out by block, so that joins with the answers leave the blocks where they are.
-    encoded = materialize(_encoded(docs, order).repartition(partition_count(docs), "block"))
+    encoded = stored(_encoded(docs, order), "ngram_blocks")
     sizes = encoded.agg(*[F.sum(F.col("sizes")[n]) for n in range(order)]).first()
     blocks, shards, sums = encoded, {}, {}
     for n in range(order, 0, -1):
