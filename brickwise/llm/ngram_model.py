@@ -1,6 +1,6 @@
 """Perplexity of documents under an interpolated, modified Kneser-Ney n-gram model of the corpus.
 
-Documents are encoded once, in blocks of about two million words: the block's
+Documents are encoded once, in blocks of about a million words: the block's
 words, its different n-grams as places in the list of shorter ones, and which
 of them each document has. From then on only fingerprints of different n-grams
 travel. They are dealt into shards by their leading bits. A shard adds up what
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from brickwise.llm.fingerprints import chunks, mix, split_words
 from brickwise.session import ship_package, stored
 
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 SHARD_GRAMS = 1 << 20
 #: Bits by which fingerprints of n-grams are longer than their number needs: one in a million is mistaken for another.
 SPARE_BITS = 20
