@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickwise.llm.fingerprints import chunks, mix, split_words
+from brickwise.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from brickwise.session import ship_package, stored
 
 BLOCK_WORDS = 1 << 20
@@ -60,26 +61,6 @@ _SCORES = "doc_id long, training boolean, n_tokens long, n_known long, train_tok
 _ANSWER = "shard long, block long, figures binary, sums array<long>"
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress integers, leading zero bytes first."""
-    planes = np.ascontiguousarray(values).astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
-
-
-def unpack(data: bytes) -> np.ndarray:
-    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
-
-
-def pack_sorted(values: np.ndarray) -> bytes:
-    values = values.astype(np.uint64)
-    return pack(np.diff(values, prepend=np.uint64(0)))
-
-
-def unpack_sorted(data: bytes) -> np.ndarray:
-    return np.cumsum(unpack(data), dtype=np.uint64)
-
-
 @dataclass
 class Grams:
     """The different n-grams of one length in a block, as places in the lists of shorter ones.

@@ -2,8 +2,9 @@
 
 Corpora have billions of n-grams, nearly all of which occur in one document.
 Shipping each as a row would cost far more than its eight bytes, so map tasks
-send (keys, owners) blocks, one per target partition, and each partition sorts
-its share of the key space in array memory and returns only the common keys.
+send blocks of keys, one per target partition, and each partition sorts its
+share of the key space in array memory and returns only the common keys. A block
+lists its owners once; each key has its owner's place in that list.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from brickwise.llm.fingerprints import chunks
+from brickwise.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 
 PENDING_KEYS = 1 << 20
-_BLOCK = "part int, keys binary, owners binary"
-_BLOCK_SCHEMA = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("owners", pa.binary())])
+_BLOCK = "part int, keys binary, owners binary, places binary"
+_BLOCK_SCHEMA = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("keys", "owners", "places")]])
 
 Extract = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
@@ -37,6 +39,11 @@ def _distinct(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[fresh], owners[fresh]
 
 
+def _packed(part: int, keys: np.ndarray, owners: np.ndarray) -> dict:
+    names, places = np.unique(owners, return_inverse=True)
+    return {"part": part, "keys": pack_sorted(keys), "owners": pack_sorted(names), "places": pack(places)}
+
+
 def shared_keys(docs: DataFrame, extract: Extract) -> DataFrame:
     """Rows (key, owner, owners) for every key that at least two owners have.
 
@@ -54,11 +61,7 @@ def shared_keys(docs: DataFrame, extract: Extract) -> DataFrame:
             keys, owners = _distinct(*(np.concatenate(x) for x in zip(*pending)))
             cuts = np.searchsorted(keys, [(i << 64) // parts for i in range(1, parts)])
             edges = [0, *cuts.tolist(), len(keys)]
-            rows = [
-                {"part": i, "keys": keys[a:b].tobytes(), "owners": owners[a:b].tobytes()}
-                for i, (a, b) in enumerate(zip(edges, edges[1:]))
-                if a < b
-            ]
+            rows = [_packed(i, keys[a:b], owners[a:b]) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
             pending.clear()
             return pa.RecordBatch.from_pylist(rows, schema=_BLOCK_SCHEMA)
 
@@ -71,9 +74,9 @@ def shared_keys(docs: DataFrame, extract: Extract) -> DataFrame:
 
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         got = [
-            (np.frombuffer(k.as_buffer(), np.uint64), np.frombuffer(o.as_buffer(), np.uint64))
+            (unpack_sorted(keys), unpack_sorted(owners)[unpack(places).astype(np.int64)])
             for b in batches
-            for k, o in zip(b.column("keys"), b.column("owners"))
+            for keys, owners, places in zip(*(b.column(c).to_pylist() for c in ("keys", "owners", "places")))
         ]
         if not got:
             return
