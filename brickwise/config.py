@@ -187,8 +187,6 @@ SEED = 42
 # K-Means restarts: the lowest-cost fit wins.
 FINAL_RESTARTS = 30
 SWEEP_RESTARTS = 20
-PARALLEL_FITS = 8
-FIT_PARTITION_ROWS = 100_000
 KMEANS_MAX_ITER = 300
 
 # Report sizes.
@@ -199,5 +197,5 @@ AGE_BINS = 20
 # Bounded sizes for sampled and summarized computations.
 SILHOUETTE_ANCHORS = 2000
 SILHOUETTE_BLOCK_ROWS = 4096
-WARD_MICRO_CLUSTERS = 256
+WARD_FEATURES = 1024
 APPROX_PERCENTILE_ACCURACY = 10000

@@ -1,8 +1,8 @@
 """Clustering and cluster-quality measures over encoded buyers.
 
-* K-Means: MLlib's distributed K-Means (k-means|| seeding), restarted with
-  several seeds; the lowest-cost fit wins. Iterations run until the centres
-  stop moving, so every buyer ends nearest its own cluster's mean.
+* K-Means (``kmeans``): several seeded starts at once; the lowest-cost fit wins.
+  Iterations run until the centres stop moving, so every buyer ends nearest its
+  own cluster's mean.
 * Inertia: exact, from per-cluster counts and population variances; no
   distance is computed per buyer pair.
 * Silhouette: plain Euclidean distances, summed per (buyer, other cluster)
@@ -10,76 +10,37 @@
   ``block_rows`` rows; each task holds one pair of blocks. The exact score
   uses every buyer as a source; the estimate uses a fixed set of anchor
   buyers chosen by a hash of their id, independent of the labels.
-* Ward: a two-phase job. Spark reduces the buyers to at most m
-  micro-clusters (K-Means), then Ward's criterion merges those weighted
-  centroids down to k; the k-row mapping is broadcast back.
+* Ward (``ward``): a hierarchy over features that sum up close buyers.
 """
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brickwise import config
+from brickwise.operators import kmeans, ward
 from brickwise.session import ship_package
 
 # ---------------------------------------------------------------- K-Means
 
 
-def _fit_input(vectors: DataFrame, features_col: str) -> DataFrame:
-    """Ids and vectors in partitions and an order that only the data decide.
-
-    Seeding draws rows by partition and position, so the fits must not depend on
-    how the session or the cluster deals out rows.
-    """
-    rows = vectors.select("client_id", features_col)
-    parts = 1 + rows.count() // config.FIT_PARTITION_ROWS
-    ordered = rows.repartition(parts, "client_id").sortWithinPartitions("client_id")
-    return ordered.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def fit_kmeans(
     vectors: DataFrame,
     k: int,
     seed: int = config.SEED,
     restarts: int = config.FINAL_RESTARTS,
     max_iter: int = config.KMEANS_MAX_ITER,
-    features_col: str = "features",
-    prediction_col: str = "cluster",
 ) -> KMeansModel:
-    """Best of ``restarts`` K-Means fits (seeds seed, seed+1, ...) by training cost; ties to the lower seed.
-
-    The fits run side by side, as each iteration is one short pass over the
-    vectors that leaves most of a cluster idle.
-    """
-    rows = _fit_input(vectors, features_col)
-
-    def fit(i: int) -> KMeansModel:
-        return KMeans(
-            k=k,
-            seed=seed + i,
-            maxIter=max_iter,
-            tol=1e-9,
-            initMode="k-means||",
-            featuresCol=features_col,
-            predictionCol=prediction_col,
-        ).fit(rows)
-
-    try:
-        with ThreadPoolExecutor(config.PARALLEL_FITS) as pool:
-            models = list(pool.map(fit, range(max(1, restarts))))
-        return min(models, key=lambda m: m.summary.trainingCost)
-    finally:
-        rows.unpersist()
+    """Best of ``restarts`` K-Means fits by the sum of squared distances; see ``kmeans.fit_all``."""
+    return kmeans.fit_all(vectors, {k: restarts}, seed, max_iter)[k]
 
 
 def assign(model: KMeansModel, vectors: DataFrame) -> DataFrame:
@@ -183,19 +144,16 @@ def _pairwise(src_z, src_slots, dst_z, dst_slots) -> np.ndarray:
     return np.sqrt(sq, out=sq)
 
 
-def _block_sums(src: pd.DataFrame, dst: pd.DataFrame) -> pd.DataFrame:
+def _matrices(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return np.stack(rows["z"].to_numpy()).astype(np.float64), np.stack(rows["slots"].to_numpy()).astype(np.int64)
+
+
+def _sums(src: pd.DataFrame, dst: pd.DataFrame, d: np.ndarray) -> pd.DataFrame:
     """Per source row, labelling and target cluster: distance sum and count over the target block.
 
-    The distance block is computed once and reduced for every labelling of
-    the ``labels`` arrays, so scoring several labellings costs one pass.
+    The distance block ``d`` is reduced for every labelling of the ``labels``
+    arrays, so scoring several labellings costs one pass.
     """
-    if src.empty or dst.empty:
-        return pd.DataFrame({f.name: [] for f in _SUM_SCHEMA.fields})
-    sz = np.stack(src["z"].to_numpy()).astype(np.float64)
-    ss = np.stack(src["slots"].to_numpy()).astype(np.int64)
-    dz = np.stack(dst["z"].to_numpy()).astype(np.float64)
-    ds = np.stack(dst["slots"].to_numpy()).astype(np.int64)
-    d = _pairwise(sz, ss, dz, ds)
     all_labels = np.stack(dst["labels"].to_numpy()).astype(np.int64)
     n = len(src)
     frames = []
@@ -219,6 +177,22 @@ def _block_sums(src: pd.DataFrame, dst: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True)
 
 
+def _block_sums(src: pd.DataFrame, dst: pd.DataFrame) -> pd.DataFrame:
+    """The sums of one block of sources over one block of targets."""
+    if src.empty or dst.empty:
+        return pd.DataFrame({f.name: [] for f in _SUM_SCHEMA.fields})
+    return _sums(src, dst, _pairwise(*_matrices(src), *_matrices(dst)))
+
+
+def _mutual_sums(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """The sums of two blocks over each other, or of one over itself, from one block of distances."""
+    one, two = (rows[rows["block"] == block] for block in key)
+    if key[0] == key[1] or one.empty or two.empty:
+        return _block_sums(one, two)
+    d = _pairwise(*_matrices(one), *_matrices(two))
+    return pd.concat([_sums(one, two, d), _sums(two, one, d.T)], ignore_index=True)
+
+
 def _blocks(df: DataFrame, n_blocks: int, other_blocks: int, mine: str, other: str) -> DataFrame:
     """Assign rows to ``n_blocks`` hash blocks and replicate them to each other-side block."""
     return df.withColumn(mine, F.pmod(F.xxhash64("rid"), F.lit(n_blocks)).cast("int")).withColumn(
@@ -253,6 +227,18 @@ def cluster_distance_sums(
     )
 
 
+def mutual_distance_sums(rows: DataFrame, block_rows: int = config.SILHOUETTE_BLOCK_ROWS) -> DataFrame:
+    """``cluster_distance_sums`` of rows over themselves, with each pair of blocks computed once."""
+    ship_package(rows.sparkSession)
+    blocks = max(1, math.ceil(rows.count() / block_rows))
+    spread = _blocks(rows.select("rid", "labels", "z", "slots"), blocks, blocks, "block", "other")
+    pairs = spread.groupBy(F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    sums = pairs.applyInPandas(_mutual_sums, schema=_SUM_SCHEMA)
+    return sums.groupBy("rid", "labelling", "target_cluster").agg(
+        F.sum("dist_sum").alias("dist_sum"), F.sum("cnt").alias("cnt")
+    )
+
+
 def silhouette_scores(sources: DataFrame, sums: DataFrame) -> DataFrame:
     """Per source row and labelling: s = (b - a) / max(a, b); 0 alone in its cluster or when a = b = 0."""
     own = sources.select("rid", F.posexplode("labels").alias("labelling", "own"))
@@ -290,7 +276,7 @@ def silhouettes(labelled: DataFrame, label_cols: list[str], block_rows: int = co
     ``silhouette``, NULL where fewer than two clusters are non-empty.
     """
     rows = _label_rows(labelled, label_cols)
-    sums = cluster_distance_sums(rows, rows, block_rows)
+    sums = mutual_distance_sums(rows, block_rows)
     scores = silhouette_scores(rows, sums)
     return scores.groupBy("labelling").agg(F.avg("s").alias("silhouette"))
 
@@ -298,7 +284,7 @@ def silhouettes(labelled: DataFrame, label_cols: list[str], block_rows: int = co
 def silhouette(labelled: DataFrame, block_rows: int = config.SILHOUETTE_BLOCK_ROWS) -> DataFrame:
     """Exact mean silhouette with unsquared Euclidean distance; NULL with fewer than two clusters."""
     rows = _label_rows(labelled, ["cluster"])
-    sums = cluster_distance_sums(rows, rows, block_rows)
+    sums = mutual_distance_sums(rows, block_rows)
     scores = silhouette_scores(rows, sums)
     return scores.agg(F.avg("s").alias("silhouette"))
 
@@ -324,73 +310,6 @@ def approx_silhouette(
 # ---------------------------------------------------------------- Ward
 
 
-def ward_merge(centroids: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, list[float]]:
-    """Agglomerate weighted points with Ward's criterion down to k groups.
-
-    The cost of merging groups A and B is the rise in within-group sum of
-    squares, n_A n_B / (n_A + n_B) * |c_A - c_B|^2. Ties go to the lowest
-    pair of group indices. Returns each point's group (0..k-1, numbered by
-    first point) and the merge costs in order.
-    """
-    m = len(weights)
-    cent = centroids.astype(np.float64).copy()
-    w = weights.astype(np.float64).copy()
-    alive = np.ones(m, dtype=bool)
-    members = [[i] for i in range(m)]
-    costs: list[float] = []
-    groups = m
-    while groups > max(k, 1):
-        idx = np.flatnonzero(alive)
-        c = cent[idx]
-        ww = w[idx]
-        d2 = np.sum((c[:, None, :] - c[None, :, :]) ** 2, axis=2)
-        cost = (ww[:, None] * ww[None, :]) / (ww[:, None] + ww[None, :]) * d2
-        iu = np.triu_indices(len(idx), k=1)
-        flat = cost[iu]
-        best = int(np.argmin(flat))
-        i, j = idx[iu[0][best]], idx[iu[1][best]]
-        costs.append(float(flat[best]))
-        total = w[i] + w[j]
-        cent[i] = (cent[i] * w[i] + cent[j] * w[j]) / total
-        w[i] = total
-        alive[j] = False
-        members[i] += members[j]
-        members[j] = []
-        groups -= 1
-    labels = np.empty(m, dtype=np.int64)
-    order = sorted((min(members[i]), i) for i in np.flatnonzero(alive))
-    for g, (_, i) in enumerate(order):
-        labels[members[i]] = g
-    return labels, costs
-
-
-def ward_segments(
-    vectors: DataFrame,
-    k: int,
-    micro_clusters: int = config.WARD_MICRO_CLUSTERS,
-    seed: int = config.SEED,
-) -> DataFrame:
-    """Ward labels (``hierarchical_cluster``) for every row of ``vectors``.
-
-    Rows need ``client_id`` and ``features``. Phase 1 (Spark): K-Means reduces
-    the rows to ``micro_clusters`` micro-clusters, or as many as there are
-    different vectors, each a count and a centroid. Phase 2: Ward merges on the
-    bounded set of centroids. Phase 3: the micro-to-Ward mapping is broadcast
-    and joined back.
-    """
-    model = fit_kmeans(vectors, micro_clusters, seed=seed, restarts=1, prediction_col="_micro")
-    micro = model.transform(vectors)
-    summary = micro.groupBy("_micro").agg(
-        F.count(F.lit(1)).alias("n"), Summarizer.mean(F.col("features")).alias("centre")
-    )
-    rows = summary.orderBy("_micro").collect()
-    ids = np.array([r["_micro"] for r in rows])
-    weights = np.array([r["n"] for r in rows], dtype=np.float64)
-    cent = np.array([r["centre"].toArray() for r in rows], dtype=np.float64)
-    labels, _ = ward_merge(cent, weights, k)
-    spark = vectors.sparkSession
-    mapping = spark.createDataFrame(
-        [(int(i), int(g)) for i, g in zip(ids, labels)], "_micro int, hierarchical_cluster int"
-    )
-    out = micro.withColumn("_micro", F.col("_micro").cast("int")).join(F.broadcast(mapping), "_micro")
-    return out.drop("_micro")
+def ward_segments(vectors: DataFrame, k: int) -> DataFrame:
+    """Ward labels (``hierarchical_cluster``) for every row of ``vectors``; see ``ward.ward_labels``."""
+    return ward.ward_labels(vectors, [k]).withColumnRenamed(f"ward_{k}", "hierarchical_cluster")

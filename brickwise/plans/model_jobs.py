@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark import StorageLevel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickwise import config
-from brickwise.operators import clustering, encoding, segments
+from brickwise.operators import clustering, encoding, kmeans, segments, ward
 from brickwise.plans.feature_jobs import BUYER_TABLE_SQL, buyer_table
 from brickwise.plans.report_jobs import RULE_CLUSTERS_SQL
+from brickwise.session import scratch_path
 
 # ------------------------------------------------------------ reference SQL
 
@@ -109,20 +111,26 @@ def _rule_labelled(spark: SparkSession, folder: str, as_of: _dt.date) -> DataFra
 
 def sweep(encoded: DataFrame, k_min: int = config.K_MIN, k_max: int = config.K_MAX,
           restarts: int = config.SWEEP_RESTARTS, seed: int = config.SEED) -> DataFrame:
-    """K-Means inertia and exact silhouette for each k in [k_min, k_max].
+    """K-Means inertia and exact silhouette for each k in [k_min, k_max]; see ``quality``."""
+    starts = sweep_starts(encoded, k_min, k_max, restarts)
+    return quality(encoded, kmeans.fit_all(encoded, starts, seed) if starts else {})
 
-    Skips k < 2 and k at least the number of buyers. One row per k; a typed
-    empty table when no k qualifies.
-    """
-    spark = encoded.sparkSession
+
+def sweep_starts(encoded: DataFrame, k_min: int, k_max: int, restarts: int) -> dict[int, int]:
+    """Starts for each k in [k_min, k_max], without k < 2 and k at least the number of buyers."""
     n = encoded.count()
-    ks = [k for k in range(k_min, k_max + 1) if 2 <= k < n]
-    if not ks:
+    return {k: restarts for k in range(k_min, k_max + 1) if 2 <= k < n}
+
+
+def quality(encoded: DataFrame, models: dict[int, KMeansModel]) -> DataFrame:
+    """Inertia and exact silhouette of each fit: one row per k; a typed empty table without fits."""
+    spark = encoded.sparkSession
+    if not models:
         return spark.createDataFrame([], "k int, inertia double, silhouette_score double")
+    ks = sorted(models)
     labelled = encoded
     for k in ks:
-        model = clustering.fit_kmeans(encoded, k, seed=seed, restarts=restarts)
-        labelled = model.setPredictionCol(f"_k{k}").transform(labelled)
+        labelled = models[k].copy().setPredictionCol(f"_k{k}").transform(labelled)
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     scores = {r["labelling"]: r["silhouette"] for r in clustering.silhouettes(labelled, [f"_k{k}" for k in ks]).collect()}
     rows = []
@@ -205,7 +213,7 @@ def best_k(spark: SparkSession, folder: str, as_of: _dt.date = config.DEFAULT_AS
 
 def ward_segments(spark: SparkSession, folder: str, as_of: _dt.date = config.DEFAULT_AS_OF,
                   k: int = config.N_CLUSTERS) -> DataFrame:
-    """Ward clusters of the buyer vectors (micro-cluster summary, then Ward merges)."""
+    """Ward clusters of the buyer vectors."""
     encoded, _ = encoded_buyers(spark, folder, as_of)
     return clustering.ward_segments(encoded, k).select("client_id", "hierarchical_cluster")
 
@@ -217,3 +225,31 @@ def kmeans_ward_agreement(spark: SparkSession, folder: str, as_of: _dt.date = co
     labelled = clustering.assign(clustering.fit_kmeans(encoded, k), encoded)
     both = clustering.ward_segments(labelled, k)
     return both.groupBy("cluster", "hierarchical_cluster").agg(F.count(F.lit(1)).alias("buyers"))
+
+
+def ward_validation(spark: SparkSession, folder: str, as_of: _dt.date = config.DEFAULT_AS_OF,
+                    out_dir: str | None = None) -> DataFrame:
+    """How the Ward hierarchy over all buyers looks at 2 to 8 clusters, and how far it agrees with the K-Means segments.
+
+    Writes every buyer's labels to ``out_dir`` (by default a fresh shared folder) and takes
+    all figures from there. One row per k below the number of buyers: the sum of squared
+    distances within clusters, the smallest and largest cluster, and the adjusted Rand
+    index against the K-Means segments.
+    """
+    encoded, _ = encoded_buyers(spark, folder, as_of)
+    ks = list(sweep_starts(encoded, config.K_MIN, config.K_MAX, 1))
+    schema = "k int, within_ss double, smallest long, largest long, agreement double"
+    if not ks:
+        return spark.createDataFrame([], schema)
+    segmented = clustering.assign(clustering.fit_kmeans(encoded, config.N_CLUSTERS), encoded)
+    path = f"{out_dir or scratch_path(spark, 'ward_validation')}/labels"
+    names = [f"ward_{k}" for k in ks]
+    ward.ward_labels(segmented, ks).select("client_id", "cluster", *names, "z", "slots").write.mode("overwrite").parquet(path)
+    labels = spark.read.parquet(path)
+    rows = []
+    for k, name in zip(ks, names):
+        sizes = labels.groupBy(name).count().agg(F.min("count"), F.max("count")).first()
+        cross = labels.groupBy("cluster", name).agg(F.count(F.lit(1)).alias("n"))
+        within = clustering.inertia(labels, name).first()["inertia"]
+        rows.append((k, float(within), *sizes, ward.rand_index(cross, "cluster", name)))
+    return spark.createDataFrame(rows, schema)

@@ -17,7 +17,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from brickwise import config
-from brickwise.operators import clustering
+from brickwise.operators import clustering, kmeans, ward
 
 N_NUM = len(config.NUMERIC_FEATURES)
 
@@ -125,13 +125,23 @@ def _brute_ward(x: np.ndarray, k: int) -> list[frozenset]:
     return sorted(frozenset(g) for g in groups)
 
 
+def _groups(labels: np.ndarray) -> list[frozenset]:
+    return sorted(frozenset(np.flatnonzero(labels == g).tolist()) for g in set(labels.tolist()))
+
+
 def test_ward_merge_matches_brute_force():
     rng = np.random.default_rng(7)
     x = np.vstack([rng.normal(loc=c, scale=0.7, size=(8, 2)) for c in ((0, 0), (5, 0), (0, 6))])
-    labels, costs = clustering.ward_merge(x, np.ones(len(x)), 3)
-    got = sorted(frozenset(np.flatnonzero(labels == g).tolist()) for g in set(labels.tolist()))
-    assert got == _brute_ward(x, 3)
-    assert all(b >= a - 1e-9 for a, b in zip(costs, costs[1:]))
+    tree = ward.ward_tree(x, np.ones(len(x)))
+    for k in (1, 2, 3, 4, 7, len(x)):
+        assert _groups(ward.cut(tree, len(x), k)) == _brute_ward(x, k)
+
+
+def test_ward_merge_of_weighted_points_equals_repeated_ones():
+    rng = np.random.default_rng(12)
+    x, n = rng.normal(size=(9, 2)), np.array([1, 5, 2, 1, 3, 1, 1, 4, 2])
+    weighted = ward.cut(ward.ward_tree(x, n), len(x), 3)
+    assert _groups(np.repeat(weighted, n)) == _brute_ward(np.repeat(x, n, axis=0), 3)
 
 
 def test_ward_segments_exact_below_micro_bound(spark):
@@ -139,7 +149,7 @@ def test_ward_segments_exact_below_micro_bound(spark):
     x = np.vstack([rng.normal(loc=c, scale=0.5, size=(6, 3)) for c in ((0, 0, 0), (4, 4, 0), (0, 4, 4))])
     rows = [(f"B{i:03d}", Vectors.dense(v.tolist())) for i, v in enumerate(x)]
     df = spark.createDataFrame(rows, ["client_id", "features"])
-    out = clustering.ward_segments(df, 3, micro_clusters=64).select("client_id", "hierarchical_cluster").collect()
+    out = clustering.ward_segments(df, 3).select("client_id", "hierarchical_cluster").collect()
     by_group: dict[int, set] = {}
     for r in out:
         by_group.setdefault(r["hierarchical_cluster"], set()).add(int(r["client_id"][1:]))
@@ -176,3 +186,46 @@ def test_silhouettes_of_several_labellings_in_one_pass(spark):
             assert got[i] is None
         else:
             assert math.isclose(got[i], expected, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_ward_over_features_stays_close_to_the_whole_hierarchy(spark):
+    rng = np.random.default_rng(13)
+    x = np.vstack([rng.normal(loc=rng.normal(scale=4, size=5), size=(80, 5)) for _ in range(6)])
+    df = spark.createDataFrame([(f"B{i:03d}", Vectors.dense(v.tolist())) for i, v in enumerate(x)], ["client_id", "features"])
+    ks = [2, 4, 6, 8]
+    found = ward.ward_labels(df, ks, most=120).orderBy("client_id").toPandas()
+    tree = ward.ward_tree(x, np.ones(len(x)))
+
+    def within(labels):
+        return sum(((x[labels == g] - x[labels == g].mean(axis=0)) ** 2).sum() for g in set(labels.tolist()))
+
+    for k in ks:
+        labels = found[f"ward_{k}"].to_numpy()
+        assert len(set(labels.tolist())) == k
+        assert within(labels) <= 1.02 * within(ward.cut(tree, len(x), k))
+    # Fewer groups come from more by merging.
+    assert len({tuple(row) for row in found[["ward_2", "ward_8"]].to_numpy().tolist()}) == 8
+
+
+def test_adjusted_rand_index(spark):
+    rows = [(0, 0, 3), (0, 1, 1), (1, 1, 4)]
+    counts = spark.createDataFrame(rows, "a int, b int, n long")
+    one, two = (np.repeat([r[i] for r in rows], [r[2] for r in rows]) for i in (0, 1))
+    pairs = [(one[i] == one[j], two[i] == two[j]) for i in range(8) for j in range(i)]
+    both, first, second = (sum(x) for x in ([a and b for a, b in pairs], [a for a, _ in pairs], [b for _, b in pairs]))
+    chance = first * second / len(pairs)
+    assert math.isclose(ward.rand_index(counts, "a", "b"), (both - chance) / ((first + second) / 2 - chance))
+    same = spark.createDataFrame([(0, 1, 4), (1, 0, 4)], "a int, b int, n long")
+    assert ward.rand_index(same, "a", "b") == 1
+
+
+def test_fits_made_together_equal_fits_made_alone(spark):
+    rng = np.random.default_rng(14)
+    x = np.vstack([rng.normal(loc=c, size=(40, 2)) for c in ((0, 0), (7, 0), (0, 7))])
+    df = spark.createDataFrame([(f"B{i:03d}", Vectors.dense(v.tolist())) for i, v in enumerate(x)], ["client_id", "features"])
+    together = kmeans.fit_all(df, {2: 3, 3: 5})
+    alone = kmeans.fit_all(df.repartition(5), {3: 5})[3]
+    assert np.allclose(np.array(together[3].clusterCenters()), np.array(alone.clusterCenters()))
+    centres = sorted(np.round(c).tolist() for c in alone.clusterCenters())
+    assert centres == [[0, 0], [0, 7], [7, 0]]
+    assert together[2].getK() == 2
