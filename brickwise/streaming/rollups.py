@@ -11,14 +11,15 @@ give the same final state as the batch jobs.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brickwise import config
 from brickwise.operators import cleaning, features
-from brickwise.streaming.tables import read_latest, write_batch
+from brickwise.streaming.tables import read_latest, upsert_batch
 
 # ---------------------------------------------------------------- listings
 
@@ -29,11 +30,15 @@ FEATURE_SCHEMA = (
 )
 
 
-def listing_state(listings: DataFrame) -> DataFrame:
-    """Running aggregates per buyer reference; prices are validated on the way in."""
-    sold = features.sold_properties(cleaning.properties_clean(cleaning.sold_listings(listings)))
+def sold_rows(listings: DataFrame) -> DataFrame:
+    """Cleaned sold listings; prices are validated on the way in."""
+    return features.sold_properties(cleaning.properties_clean(cleaning.sold_listings(listings)))
+
+
+def listing_sums() -> list[Column]:
+    """Aggregates of cleaned sold listings from which their property features follow."""
     price = F.col("sale_price_num")
-    return sold.groupBy("client_ref").agg(
+    return [
         F.count("listing_id").alias("property_count"),
         F.sum(price).alias("price_sum"),
         F.count(price).alias("price_n"),
@@ -44,12 +49,13 @@ def listing_state(listings: DataFrame) -> DataFrame:
         F.count_if(F.col("unit_category") == config.APARTMENT_CATEGORY).alias("apartment_units"),
         F.min("transaction_date_parsed").alias("first_purchase_date"),
         F.max("transaction_date_parsed").alias("latest_purchase_date"),
-    )
+    ]
 
 
-def features_from_state(state: DataFrame) -> DataFrame:
-    """Property features of the touched buyer references, as in the batch rollup."""
+def features_from_state(state: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Property features of the touched buyer references, as in the batch rollup, after the columns to ``keep``."""
     rollup = state.select(
+        *keep,
         "client_ref",
         "property_count",
         F.coalesce(F.col("price_sum").cast("double"), F.lit(0.0)).alias("total_investment"),
@@ -61,7 +67,7 @@ def features_from_state(state: DataFrame) -> DataFrame:
         "first_purchase_date",
         "latest_purchase_date",
     )
-    return features.unit_mix(rollup).select(*features.PROPERTY_FEATURE_COLUMNS)
+    return features.unit_mix(rollup).select(*keep, *features.PROPERTY_FEATURE_COLUMNS)
 
 
 def start_listing_rollup(
@@ -70,18 +76,17 @@ def start_listing_rollup(
     """Start the stream that keeps the features table at ``table_path`` current."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(features_from_state(batch), table_path, batch_id)
+        upsert_batch(features_from_state(batch), table_path, ["client_ref"], batch_id)
 
-    writer = listing_state(listings_stream).writeStream.outputMode("update").foreachBatch(upsert)
+    state = sold_rows(listings_stream).groupBy("client_ref").agg(*listing_sums())
+    writer = state.writeStream.outputMode("update").foreachBatch(upsert)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def current_features(spark: SparkSession, table_path: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return read_latest(spark, table_path, "client_ref", _parse_datatype_string(FEATURE_SCHEMA))
+    return read_latest(spark, table_path, ["client_ref"], FEATURE_SCHEMA)
 
 
 # ---------------------------------------------------------------- clients
@@ -108,7 +113,7 @@ def start_client_upsert(
     """Start the stream that merges client rows into the keyed client table."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_client_rows(batch), table_path, batch_id)
+        upsert_batch(_client_rows(batch), table_path, ["client_id"], batch_id)
 
     writer = client_state(clients_stream, as_of).writeStream.outputMode("update").foreachBatch(upsert)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -124,6 +129,4 @@ CLIENT_SCHEMA = (
 
 
 def current_clients(spark: SparkSession, table_path: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return read_latest(spark, table_path, "client_id", _parse_datatype_string(CLIENT_SCHEMA))
+    return read_latest(spark, table_path, ["client_id"], CLIENT_SCHEMA)

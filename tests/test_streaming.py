@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from brickwise.plans import cleaning_jobs, feature_jobs, request_jobs, upload_jobs
 from brickwise.sources import tables, uploads
-from brickwise.streaming import ingest, jobs
+from brickwise.streaming import buyers, ingest, jobs
+from brickwise.streaming import tables as stream_tables
 from conftest import assert_same_rows
 
 SLICES = 4
@@ -154,3 +155,61 @@ def test_filtered_kpis_stream_once(spark, small_dir, stream_dir, tmp_path):
         lambda **kw: jobs.filtered_kpis_stream(spark, stream_dir, work, **kw),
     )
     assert_same_rows(final.toPandas(), request_jobs.filtered_kpis(spark, small_dir).toPandas())
+
+
+def test_buyer_table_after_each_stop(spark, small_dir, stream_dir, tmp_path):
+    """Purchases run ahead of their clients; after each stop the table equals the batch job over the rows so far."""
+    work = str(tmp_path / "work")
+    clients = _slice_col(tables.client_records(spark, small_dir), "received_at", False).persist()
+    listings = _slice_col(tables.listing_records(spark, small_dir), "received_at", False).persist()
+    for client_slices, listing_slices in [(range(0, 1), range(0, 3)), (range(1, SLICES), range(3, SLICES))]:
+        _land(clients, tables.table_path(stream_dir, tables.CLIENT_RECORDS), client_slices)
+        _land(listings, tables.table_path(stream_dir, tables.LISTING_RECORDS), listing_slices)
+        got = jobs.buyer_table_stream(spark, stream_dir, work, max_files_per_trigger=1)
+        assert_same_rows(got.toPandas(), feature_jobs.buyer_table(spark, stream_dir).toPandas())
+
+
+def test_buyer_table_of_odd_rows(spark, odd_dir):
+    got = jobs.buyer_table_stream(spark, odd_dir)
+    assert_same_rows(got.toPandas(), feature_jobs.buyer_table(spark, odd_dir).toPandas())
+
+
+def test_malformed_price_leaves_the_buyer_table(spark, small_dir, stream_dir, tmp_path):
+    work = str(tmp_path / "work")
+    for name in (tables.CLIENT_RECORDS, tables.LISTING_RECORDS):
+        _copy(spark, small_dir, stream_dir, name)
+    before = jobs.buyer_table_stream(spark, stream_dir, work).toPandas()
+    # A made-up sold listing whose price is not a number.
+    bad = tables.listing_records(spark, small_dir).limit(1)
+    bad = bad.withColumns({"client_ref": F.lit("CL0000000001"), "sale_price": F.lit("POA")})
+    bad.write.mode("append").parquet(tables.table_path(stream_dir, tables.LISTING_RECORDS))
+    with pytest.raises(Exception, match="malformed sale price"):
+        jobs.buyer_table_stream(spark, stream_dir, work)
+    assert_same_rows(buyers.current_buyers(spark, f"{work}/table").toPandas(), before)
+
+
+def test_keyed_table_reads_few_runs(spark, tmp_path, monkeypatch):
+    """Each batch changes some keys, NULL among them; the state equals a dict that is updated alike."""
+    monkeypatch.setattr(stream_tables, "MERGED_RUNS", 2)
+    table, state = str(tmp_path / "keyed"), {}
+    for batch in range(11):
+        rows = [(key, batch) for i, key in enumerate([None, "a", "b", "c", "d"]) if batch % (i + 1) == 0]
+        state |= dict(rows)
+        stream_tables.upsert_batch(spark.createDataFrame(rows, "k string, v int"), table, ["k"], batch)
+        got = stream_tables.read_latest(spark, table, ["k"], "k string, v int").collect()
+        assert len(got) == len(state) and {r.k: r.v for r in got} == state
+    assert stream_tables.current_runs(spark, table) == [(10, 10), (8, 9), (0, 7)]
+
+
+def test_stop_during_a_merge_loses_nothing(spark, tmp_path, monkeypatch):
+    """A merged run without its completion mark is passed over, and the replayed batch writes it anew."""
+    monkeypatch.setattr(stream_tables, "MERGED_RUNS", 2)
+    table = str(tmp_path / "keyed")
+    batches = [spark.createDataFrame([(k, i)], "k string, v int") for i, k in enumerate("ab")]
+    for i, rows in enumerate(batches):
+        stream_tables.upsert_batch(rows, table, ["k"], i)
+    (tmp_path / "keyed" / "run-0-1" / "_SUCCESS").unlink()
+    assert stream_tables.current_runs(spark, table) == [(1, 1), (0, 0)]
+    stream_tables.upsert_batch(batches[1], table, ["k"], 1)
+    assert stream_tables.current_runs(spark, table) == [(0, 1)]
+    assert sorted(map(tuple, stream_tables.read_latest(spark, table, ["k"], "k string, v int").collect())) == [("a", 0), ("b", 1)]
