@@ -10,6 +10,7 @@ hot or NULL id from landing in one task.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,6 +141,16 @@ CLIENTS_CLEAN_COLUMNS = [
 ]
 
 
+def fill_medians(rows: DataFrame, medians: DataFrame) -> DataFrame:
+    """Fill missing ages and scores from one row of medians (median_age, median_satisfaction_score)."""
+    return rows.join(F.broadcast(medians), how="cross").withColumns(
+        {
+            "age": F.coalesce("age", "median_age"),
+            "satisfaction_score": F.coalesce("satisfaction_score", "median_satisfaction_score"),
+        }
+    )
+
+
 def clients_clean(
     clients: DataFrame, as_of: _dt.date = config.DEFAULT_AS_OF, medians: DataFrame | None = None
 ) -> DataFrame:
@@ -152,14 +163,7 @@ def clients_clean(
     rows = clean_client_rows(clients, as_of).select(*CLIENTS_CLEAN_COLUMNS)
     if medians is None:
         medians = column_medians(rows, ["age", "satisfaction_score"])
-    kept = first_row_per_client(rows)
-    filled = kept.join(F.broadcast(medians), how="cross").withColumns(
-        {
-            "age": F.coalesce("age", "median_age"),
-            "satisfaction_score": F.coalesce("satisfaction_score", "median_satisfaction_score"),
-        }
-    )
-    return filled.select(*CLIENTS_CLEAN_COLUMNS)
+    return fill_medians(first_row_per_client(rows), medians).select(*CLIENTS_CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------- listings
@@ -217,8 +221,11 @@ PROPERTIES_CLEAN_COLUMNS = [
 ]
 
 
-def properties_clean(listings: DataFrame) -> DataFrame:
-    """Typed listing rows: blank references, prices, areas and dates. No deduplication."""
+def properties_clean(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed listing rows: blank references, prices, areas and dates, and the raw columns to ``keep``.
+
+    No deduplication.
+    """
     df = normalize_prices(listings)
     df = null_blank_ref(df)
     return df.withColumns(
@@ -226,7 +233,7 @@ def properties_clean(listings: DataFrame) -> DataFrame:
             "floor_area_sqft": to_number("floor_area_sqft"),
             "transaction_date_parsed": parse_mixed_date("transaction_date"),
         }
-    ).select(*PROPERTIES_CLEAN_COLUMNS)
+    ).select(*PROPERTIES_CLEAN_COLUMNS, *keep)
 
 
 def invalid_sold_prices(listings: DataFrame) -> DataFrame:

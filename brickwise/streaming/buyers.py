@@ -96,7 +96,5 @@ def current_buyers(spark: SparkSession, table_path: str) -> DataFrame:
     rows = read_latest(spark, table_path, KEYS, TABLE_SCHEMA)
     purchases = [c for c in features.PROPERTY_FEATURE_COLUMNS if c != "client_ref"]
     clients = rows.where((F.col("part") == BUYER) & F.col("client").isNotNull()).select("client.*", *purchases)
-    filled = clients.join(F.broadcast(current_medians(rows)), how="cross").withColumns(
-        {c: F.coalesce(c, f"median_{c}") for c in (AGE, SCORE)}
-    )
+    filled = cleaning.fill_medians(clients, current_medians(rows))
     return features.luxury_flag(features.buyer_flags(features.zero_fill(filled))).select(*features.BUYER_TABLE_COLUMNS)

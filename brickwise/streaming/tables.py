@@ -81,23 +81,24 @@ class Run(NamedTuple):
         return f"{table}/run-{self.first}-{self.last}"
 
 
-def _complete(spark: SparkSession, run: Run, table: str) -> bool:
-    marker, fs = _hadoop_path(spark, f"{run.path(table)}/_SUCCESS")
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing the table at ``path``."""
+    marker, fs = _hadoop_path(spark, f"{path}/_SUCCESS")
     return fs.exists(marker)
 
 
-def current_runs(spark: SparkSession, table: str, within: Run | None = None) -> list[Run]:
-    """The widest complete runs that together hold every batch, or those narrower than ``within`` for its batches."""
+def current_runs(spark: SparkSession, table: str, within: Run | None = None, but: Run | None = None) -> list[Run]:
+    """The widest complete runs that together hold every batch, or every batch of ``within``; ``but`` is left out."""
     if not _is_directory(spark, table):
         return []
     folder, fs = _hadoop_path(spark, table)
     names = [f.getPath().getName().split("-") for f in fs.listStatus(folder)]
     runs = [Run(int(n[1]), int(n[2])) for n in names if n[0] == "run"]
     if within:
-        runs = [r for r in runs if within.first <= r.first and r.last <= within.last and r != within]
+        runs = [r for r in runs if within.first <= r.first and r.last <= within.last and r != but]
     chosen: list[Run] = []
     for run in sorted(runs, key=lambda r: (-r.last, r.first)):
-        if (not chosen or run.last < chosen[-1].first) and _complete(spark, run, table):
+        if (not chosen or run.last < chosen[-1].first) and is_complete(spark, run.path(table)):
             chosen.append(run)
     return chosen
 
@@ -121,14 +122,19 @@ def upsert_batch(df: DataFrame, table: str, keys: list[str], batch_id: int) -> N
     width = MERGED_RUNS
     while (batch_id + 1) % width == 0:
         merged = Run(batch_id + 1 - width, batch_id)
-        parts = current_runs(spark, table, within=merged)
+        parts = current_runs(spark, table, within=merged, but=merged)
         _latest_rows(spark, table, parts, keys).write.mode("overwrite").parquet(merged.path(table))
         width *= MERGED_RUNS
 
 
-def read_latest(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
-    """Current state of a keyed table, one row per key; NULL is a key. Empty when nothing was written."""
-    runs = current_runs(spark, table)
+def read_latest(
+    spark: SparkSession, table: str, keys: list[str], schema: str, before: int | None = None
+) -> DataFrame:
+    """State of a keyed table, now or ``before`` a batch, one row per key; NULL is a key.
+
+    Empty when nothing was written.
+    """
+    runs = current_runs(spark, table, None if before is None else Run(0, before - 1))
     if not runs:
         return spark.createDataFrame([], schema)
     return _latest_rows(spark, table, runs, keys).drop("batch_id")

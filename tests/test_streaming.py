@@ -213,3 +213,32 @@ def test_stop_during_a_merge_loses_nothing(spark, tmp_path, monkeypatch):
     stream_tables.upsert_batch(batches[1], table, ["k"], 1)
     assert stream_tables.current_runs(spark, table) == [(0, 1)]
     assert sorted(map(tuple, stream_tables.read_latest(spark, table, ["k"], "k string, v int").collect())) == [("a", 0), ("b", 1)]
+
+
+def test_segment_on_arrival_uses_what_is_known_by_then(spark, small_dir, stream_dir, tmp_path):
+    """One batch or many with a stop between: the same rows, each from its client's first row and earlier purchases."""
+    whole = jobs.segment_on_arrival(spark, small_dir, str(tmp_path / "whole")).toPandas()
+    _copy(spark, small_dir, stream_dir, tables.LISTING_RECORDS)
+    raw = tables.client_records(spark, small_dir)
+    late = F.col("received_at") >= "2025-07-01T00:00:00Z"
+    # The first file holds the training rows; the others the later ones in order of arrival.
+    later = _slice_col(raw.where(late), "received_at", False)
+    target = tables.table_path(stream_dir, tables.CLIENT_RECORDS)
+    raw.where(~late).coalesce(1).write.parquet(target)
+    work = str(tmp_path / "work")
+    for slices in (range(0, 2), range(2, SLICES)):
+        _land(later, target, slices)
+        parts = jobs.segment_on_arrival(spark, stream_dir, work, max_files_per_trigger=1).toPandas()
+    assert_same_rows(parts, whole)
+    assert whole["segment_name"].notna().all() and whole["client_id"].is_unique
+
+    clients = raw.toPandas()
+    clients["client_id"] = clients["client_id"].str.strip()
+    first = clients.sort_values(["received_at", "line_no"]).drop_duplicates("client_id").set_index("client_id")
+    first = first[first["received_at"] >= whole["arrived_at"].min()]
+    assert set(whole["client_id"]) == set(first.index)
+    listings = tables.listing_records(spark, small_dir).toPandas()
+    for row in whole.itertuples():
+        assert (row.line_no, row.arrived_at) == tuple(first.loc[row.client_id, ["line_no", "received_at"]])
+        theirs = listings[(listings["client_ref"] == row.client_id) & (listings["received_at"] <= row.arrived_at)]
+        assert row.property_count == theirs["listing_id"].notna().sum()
