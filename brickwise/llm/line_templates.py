@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickwise.llm.components import components
-from brickwise.session import materialize
+from brickwise.session import materialize, stored
 
 VARIABLE = "<*>"
 DEPTH = 3
@@ -34,15 +34,25 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _leaf_and_words(line: Column) -> Column:
-    """Leaf of a line and the hashes of its tokens; null for a blank line."""
-    hashes = F.transform(F.split(F.trim(line), r"[ \t]+", -1), lambda x: F.hash(x))
+def _single_spaced(text: Column) -> Column:
+    """The text with one space between tokens; most texts have that already and are spared the pattern."""
+    uneven = F.contains(text, F.lit("  ")) | F.contains(text, F.lit("\t"))
+    return F.when(uneven, F.regexp_replace(text, r"[ \t]+", " ")).otherwise(text)
 
-    def tree(words: Column) -> Column:
-        return F.struct(F.xxhash64(F.size(words), F.slice(words, 1, DEPTH)).alias("leaf"), words.alias("words"))
 
-    # An array of one binds the hashes, which are then made once.
-    return F.when(F.trim(line) != "", F.transform(F.array(hashes), tree)[0])
+def _generalised(tokens: Column) -> Column:
+    return F.regexp_replace(tokens, _WITH_DIGIT, VARIABLE)
+
+
+def _leaf(line: Column) -> Column:
+    """Leaf of a trimmed, single-spaced line, made without taking the line apart."""
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.xxhash64(spaces, _generalised(F.substring_index(line, " ", DEPTH)))
+
+
+def _words(line: Column) -> Column:
+    """Hashes of the tokens of a trimmed, single-spaced line."""
+    return F.transform(F.split(_generalised(line), " ", -1), lambda x: F.hash(x))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -97,18 +107,19 @@ def recurring_lines(docs: DataFrame, least: int = 5) -> DataFrame:
     the text's hash, which tells apart rows that repeat a doc_id.
     """
     docs = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    masked = F.regexp_replace("text", _WITH_DIGIT, VARIABLE)
-    parsed = F.transform(_lines(masked), _leaf_and_words)
     alone = ~F.contains(F.btrim("text", F.lit(" \n")), F.lit("\n"))
-    # The outer form adds no row here, and keeps Spark from parsing once more to filter empty arrays.
-    rows = materialize(
-        docs.select("doc_id", "text_id", alone.alias("alone"), F.posexplode_outer(parsed).alias("at", "parsed"))
-        .where("parsed is not null")
-        .select("doc_id", "text_id", "alone", "at", "parsed.leaf", "parsed.words")
+    split = docs.select(
+        "doc_id", "text_id", alone.alias("alone"), F.posexplode(_lines(_single_spaced(F.col("text")))).alias("at", "line")
     )
-    # Most leaves hold few lines; templates are only made below the others.
+    trimmed = split.withColumn("line", F.trim("line")).where("line != ''")
+    rows = stored(trimmed.withColumn("leaf", _leaf(F.col("line"))), "lines")
+    # Most leaves hold few lines; tokens and templates are only made below the others.
     several = rows.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    lines = materialize(rows.join(several, "leaf", "left_semi").withColumn("line", F.xxhash64("words")))
+    lines = materialize(
+        rows.join(several, "leaf", "left_semi")
+        .withColumn("words", _words(F.col("line")))
+        .withColumn("line", F.xxhash64("words"))
+    )
 
     def held(parity: int) -> Column:
         return F.xxhash64(F.lit(parity), "leaf", F.filter("words", lambda x, i: i % 2 == parity))
