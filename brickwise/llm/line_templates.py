@@ -108,8 +108,9 @@ def recurring_lines(docs: DataFrame, least: int = 5) -> DataFrame:
     """
     docs = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     alone = ~F.contains(F.btrim("text", F.lit(" \n")), F.lit("\n"))
-    split = docs.select(
-        "doc_id", "text_id", alone.alias("alone"), F.posexplode(_lines(_single_spaced(F.col("text")))).alias("at", "line")
+    # Made in a step of its own: beside the generator, Spark would search the whole text again for every line.
+    split = docs.withColumn("alone", alone).select(
+        "doc_id", "text_id", "alone", F.posexplode(_lines(_single_spaced(F.col("text")))).alias("at", "line")
     )
     trimmed = split.withColumn("line", F.trim("line")).where("line != ''")
     rows = stored(trimmed.withColumn("leaf", _leaf(F.col("line"))), "lines")
