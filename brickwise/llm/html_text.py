@@ -52,12 +52,17 @@ IMPLIED_ENDS = [
 HEAD_CONTENT = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: No tag inside these ends an element around them.
 SCOPES = {"object", "svg", "template"}
-_TEXT, _AS_IS, _LINE, _GAP = range(4)
+#: The widest cell that HTML knows, in columns.
+MOST_COLUMNS = 1000
+_TEXT, _TYPED, _AS_IS, _LINE, _BREAK, _GAP = range(6)
 
 
 @dataclass
 class Element:
-    """An open element. Only those that lay out their own content hold pieces or rows."""
+    """An open element. Only those that lay out their own content hold pieces or rows.
+
+    ``items`` counts the items of a list so far, and a cell's columns beyond its first.
+    """
 
     tag: str
     pieces: list | None = None
@@ -67,10 +72,13 @@ class Element:
 
 
 def layout(pieces: list[tuple[int, str]]) -> str:
-    """Join pieces of text: white space collapses, breaks end lines, gaps leave one line empty."""
+    """Join pieces of text: white space collapses, breaks end lines, gaps leave one line empty.
+
+    Typed text keeps its white space. A break where no line has begun is a gap.
+    """
     lines: list[str] = []
     running: list[str] = []
-    gap = False
+    typed = gap = False
 
     def put(text: str) -> None:
         nonlocal gap
@@ -80,16 +88,18 @@ def layout(pieces: list[tuple[int, str]]) -> str:
         lines.append(text)
 
     for kind, text in [*pieces, (_LINE, "")]:
-        if kind == _TEXT:
+        if kind in (_TEXT, _TYPED):
             running.append(text)
+            typed = kind == _TYPED
             continue
-        line = " ".join("".join(running).split())
+        line = "".join(running)
+        line = line.strip("\n") if typed else " ".join(line.split())
         running.clear()
         if line:
             put(line)
         if kind == _AS_IS:
             put(text)
-        gap |= kind == _GAP
+        gap |= kind == _GAP or (kind == _BREAK and not line)
     return "\n".join(lines)
 
 
@@ -122,12 +132,10 @@ class Renderer:
         if self.open[-1].tag == "head" and raw.strip():
             self._close()
         if raw and not self.unseen:
-            kind = _AS_IS if self.counts.get("pre") else _TEXT
-            text = html.unescape(raw)
-            if kind == _TEXT or text.strip("\n"):
-                self.holders[-1].pieces.append((kind, text.strip("\n") if kind == _AS_IS else text))
+            self.holders[-1].pieces.append((_TYPED if self.counts.get("pre") else _TEXT, html.unescape(raw)))
 
-    def start(self, tag: str, hidden: bool = False) -> None:
+    def start(self, tag: str, hidden: bool = False, number: int | None = None) -> None:
+        """Open an element. ``number`` is the first item's of an ordered list, and the columns of a cell."""
         if self.open[-1].tag == "head" and tag not in HEAD_CONTENT:
             self._close()
         for starts, ends, bounds in IMPLIED_ENDS:
@@ -136,11 +144,13 @@ class Renderer:
         if not hidden:
             self._break(tag)
         if tag == "br" and not self.unseen:
-            self.holders[-1].pieces.append((_LINE, ""))
+            self.holders[-1].pieces.append((_BREAK, ""))
         if tag in VOID:
             return
         self.unseen += hidden
         element = Element(tag, [] if tag in {"li", "table", *_CELLS} and not self.unseen else None, hidden=hidden)
+        if number is not None:
+            element.items = number - 1
         self.open.append(element)
         self.counts[tag] = self.counts.get(tag, 0) + 1
         if element.pieces is not None:
@@ -187,7 +197,7 @@ class Renderer:
                 table = self._nearest({"table"})
                 if not table.rows:
                     table.rows.append([])
-                table.rows[-1].append(text)
+                table.rows[-1].extend([text] + [""] * min(element.items, MOST_COLUMNS - 1))
                 if table.tag != "table":
                     table.pieces.append((_AS_IS, text))
             elif tag == "table":
@@ -215,14 +225,29 @@ def _is_hidden(tag: str, attributes: str) -> bool:
     return "hidden" in values or bool(_UNSEEN_STYLE.search(values.get("style", "")))
 
 
+def _number(tag: str, attributes: str) -> int | None:
+    name = "start" if tag == "ol" else "colspan" if tag in _CELLS else None
+    if name is None or name not in attributes.lower():
+        return None
+    value = dict(_ATTRIBUTE.findall(attributes.lower())).get(name, "").strip("\"' ")
+    return int(value) if re.fullmatch(r"[0-9]{1,9}", value) and (tag == "ol" or int(value)) else None
+
+
 def page_text(page: str | None) -> str:
     """All visible text of one page; empty for a null page."""
     page = page or ""
     renderer = Renderer()
     at = 0
-    while found := _MARKUP.search(page, at):
+    # No tag ends beyond the last ">". Looking for one there from every "<" would take quadratic time.
+    last = page.rfind(">") + 1
+    late = page.find("<!--", last)
+    if late >= 0:
+        page = page[:late]
+    while found := _MARKUP.search(page, at, last):
         renderer.text(page[at : found.start()])
         at = found.end()
+        if page.startswith("<!--", found.start()) and not page.endswith("-->", found.start(), at):
+            return renderer.finish()
         closing, tag, attributes = (found[i] if found[2] is not None else found[i + 3] for i in (1, 2, 3))
         if tag is None:
             continue
@@ -235,7 +260,7 @@ def page_text(page: str | None) -> str:
         elif closing:
             renderer.end(tag)
         elif tag != "svg" or not attributes.endswith("/"):
-            renderer.start(tag, tag not in VOID and _is_hidden(tag, attributes))
+            renderer.start(tag, tag not in VOID and _is_hidden(tag, attributes), _number(tag, attributes))
     renderer.text(page[at:])
     return renderer.finish()
 
