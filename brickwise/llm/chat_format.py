@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 END = "<|end|>\n"
 #: Runs of letters and digits, and single other signs, are counted as tokens.
@@ -34,8 +35,30 @@ def _written(turn: Column) -> Column:
     return F.concat(F.lit("<|"), turn.role, F.lit("|>\n"), turn.text, F.lit(END))
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a + b)
+def _window_starts(turns: DataFrame, room: int) -> DataFrame:
+    """Rows (talk, window, at, before): the turn at which each window's new turns begin, and the tokens before it.
+
+    A window begins where the next turn would go beyond the room. Only numbers are
+    put together here, never texts.
+    """
+    one = F.struct("at", "before", "tokens", "is_system")
+    talks = turns.groupBy("talk").agg(F.sort_array(F.collect_list(one)).alias("turns"))
+    system = F.col("turns")[0].is_system
+    left = (F.lit(room) - F.when(system, F.col("turns")[0].tokens).otherwise(0)).cast("long")
+    first = F.struct(system.cast("int").alias("at"), F.when(system, F.col("turns")[0].tokens).otherwise(0).cast("long").alias("before"))
+
+    def place(state: Column, turn: Column) -> Column:
+        here = F.struct(turn["at"].alias("at"), turn.before.alias("before"))
+        full = (turn.before + turn.tokens - state.last.before > state.room) & (turn["at"] > state.last["at"])
+        return F.struct(
+            state.room.alias("room"),
+            F.when(full, here).otherwise(state.last).alias("last"),
+            F.when(full, F.concat(state.starts, F.array(here))).otherwise(state.starts).alias("starts"),
+        )
+
+    none = F.struct(left.alias("room"), first.alias("last"), F.array(first).alias("starts"))
+    starts = talks.select("talk", F.aggregate("turns", none, place).starts.alias("starts"))
+    return starts.select("talk", F.posexplode("starts").alias("window", "start")).select("talk", "window", "start.*")
 
 
 def format_conversations(turns: DataFrame, budget: int = 512, history: int = 128) -> DataFrame:
@@ -51,81 +74,67 @@ def format_conversations(turns: DataFrame, budget: int = 512, history: int = 128
     one of its own. Turns are ordered by turn, role and text; repeated rows are
     turns of their own. A null role or text is an empty one; rows without a
     conv_id make up one conversation. An empty table gives an empty result. Other
-    columns are not looked at. A conversation is put together in one task, as its
-    windows depend on all turns before them.
+    columns are not looked at. Windows depend on the lengths of all turns before
+    them, so one task sees those of a whole conversation; texts are only brought
+    together by window.
     """
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
-    one = F.struct(
-        "turn",
-        escape(role).alias("role"),
-        escape(text).alias("text"),
-        (role == "assistant").alias("learned"),
-        (F.regexp_count(text, F.lit(_TOKEN)) + 3).cast("long").alias("tokens"),
-    )
-    talks = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(one)).alias("turns"))
-    system = F.when(F.col("turns")[0].role == "system", 1).otherwise(0)
-    talks = talks.withColumn("n_system", system)
-    room = F.lit(budget - history) - F.when(F.col("n_system") == 1, F.col("turns")[0].tokens).otherwise(0)
-
-    # Running sums decide where a window's new turns begin: where the next turn would go beyond the room.
-    def place(state: Column, turn: Column) -> Column:
-        total = state.total + turn.tokens
-        full = (total - state.base > state.room) & (state.at > F.element_at(state.starts, -1))
-        return F.struct(
-            (state.at + 1).alias("at"),
-            total.alias("total"),
-            F.when(full, state.total).otherwise(state.base).alias("base"),
-            state.room.alias("room"),
-            F.when(full, F.concat(state.starts, F.array(state.at))).otherwise(state.starts).alias("starts"),
-            F.concat(state.sums, F.array(total)).alias("sums"),
+    # A null conv_id is a value like others inside a struct.
+    order = Window.partitionBy("talk").orderBy("turn", "role", "text")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tokens = (F.regexp_count("text", F.lit(_TOKEN)) + 3).cast("long")
+    numbered = (
+        turns.select(F.struct("conv_id").alias("talk"), "turn", role.alias("role"), text.alias("text"))
+        .withColumn("tokens", tokens)
+        .select(
+            "talk", "role", "text", "tokens",
+            (F.row_number().over(order) - 1).alias("at"),
+            (F.sum("tokens").over(so_far) - F.col("tokens")).alias("before"),
         )
-
-    zero = F.lit(0).cast("long")
-    first = F.struct(
-        F.lit(0).alias("at"),
-        zero.alias("total"),
-        F.when(F.col("n_system") == 1, F.col("turns")[0].tokens).otherwise(zero).alias("base"),
-        room.cast("long").alias("room"),
-        F.array(F.col("n_system")).alias("starts"),
-        F.array(zero).alias("sums"),
+        .withColumn("is_system", (F.col("at") == 0) & (F.col("role") == "system"))
     )
-    placed = talks.select("conv_id", "turns", "n_system", F.aggregate("turns", first, place).alias("p"))
-    windows = placed.select(
-        "conv_id", "turns", "n_system", F.col("p.sums").alias("sums"), F.col("p.starts").alias("starts"), F.posexplode("p.starts").alias("window", "start")
-    ).select(
-        "conv_id", "turns", "n_system", "window", "start",
-        F.coalesce(F.get("starts", F.col("window") + 1), F.size("turns")).alias("stop"),
-        # Turns whose running sum reaches back no further than the history allows.
-        F.greatest("n_system", F.size(F.filter("sums", lambda s: s < F.get("sums", F.col("start")) - history))).alias("back"),
+
+    # With each window, those that begin while its last turns are still within the history.
+    near = Window.partitionBy("talk").orderBy("before").rangeBetween(0, history)
+    following = F.lead("near").over(Window.partitionBy("talk").orderBy("window"))
+    starts = (
+        _window_starts(numbered, budget - history)
+        .withColumn("near", F.collect_list(F.struct("window", "before")).over(near))
+        .select("talk", "at", "window", following.alias("later"))
     )
-    fresh = F.when(F.col("window") == 0, F.lit(0)).otherwise(F.col("start"))
-    kept = F.when(F.col("window") == 0, F.slice("turns", F.lit(1), F.col("stop"))).otherwise(
-        F.concat(F.slice("turns", F.lit(1), F.col("n_system")), F.slice("turns", F.col("back") + 1, F.col("stop") - F.col("back")))
+    begun = numbered.join(starts, ["talk", "at"], "left")
+    by_place = Window.partitionBy("talk").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = F.when(F.col("window").isNotNull(), F.struct("window", "later"))
+    placed = begun.withColumn("own", F.last(opened, ignorenulls=True).over(by_place))
+    again = F.filter(F.coalesce("own.later", F.array()), lambda w: w.before - history <= F.col("before"))
+    shown = F.concat(F.array("own.window"), F.transform(again, lambda w: w.window))
+    rest = placed.where(~F.col("is_system")).withColumn("window", F.explode(shown)).withColumn("new", F.col("window") == F.col("own.window"))
+    system = (
+        numbered.where("is_system")
+        .join(starts.select("talk", "window"), "talk")
+        .withColumn("new", F.col("window") == 0)
     )
-    n_repeated = F.when(F.col("window") == 0, F.lit(0)).otherwise(F.col("n_system") + F.col("start") - F.col("back"))
-    shown = windows.select("conv_id", "window", kept.alias("turns"), n_repeated.alias("n_repeated"))
+
+    turn = F.struct("at", "new", escape(F.col("role")).alias("role"), escape(F.col("text")).alias("text"), (F.col("role") == "assistant").alias("learned"))
+    columns = ["talk", "window", turn.alias("turn")]
+    windows = rest.select(*columns).unionByName(system.select(*columns)).groupBy("talk", "window").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
     def mark(state: Column, turn: Column) -> Column:
         begin = state.chars + F.length(turn.role) + 5
         end = begin + F.length(turn.text)
         span = F.struct(begin.alias("start"), end.alias("end"))
-        new = turn.learned & (state.at >= state.repeated)
         return F.struct(
-            (state.at + 1).alias("at"),
-            state.repeated.alias("repeated"),
             (end + len(END)).alias("chars"),
-            F.when(new, F.concat(state.loss, F.array(span))).otherwise(state.loss).alias("loss"),
+            F.when(turn.learned & turn.new, F.concat(state.loss, F.array(span))).otherwise(state.loss).alias("loss"),
         )
 
-    none = F.struct(
-        F.lit(0).alias("at"), F.col("n_repeated").alias("repeated"), F.lit(0).alias("chars"), F.lit([]).cast("array<struct<start:int,end:int>>").alias("loss")
-    )
-    return shown.select(
-        "conv_id",
+    none = F.struct(F.lit(0).alias("chars"), F.lit([]).cast("array<struct<start:int,end:int>>").alias("loss"))
+    return windows.select(
+        F.col("talk.conv_id").alias("conv_id"),
         "window",
         F.array_join(F.transform("turns", _written), "").alias("text"),
         F.aggregate("turns", none, mark).loss.alias("loss"),
-        "n_repeated",
+        F.size(F.filter("turns", lambda t: ~t.new)).alias("n_repeated"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -160,12 +161,38 @@ def test_top_k_matches_brute_force(spark):
         ("<ul><li hidden>a<li>b</ul>c", "- b\n\nc"),
         ("<html><head><title>t</title><h1>a</h1>b", "a\n\nb"),
         ("<p>a<template><p>b</p></template>c", "ac"),
+        ("<pre><span>def</span> f(<b>x</b>):\n\n    pass</pre>", "def f(x):\n\n    pass"),
+        ("a<br><br>b<br>c", "a\n\nb\nc"),
+        ("<table><tr><td colspan=2>a<td>b<tr><td>1<td>2<td>3</table>", "a     b\n1  2  3"),
+        ("<ol start='4'><li>a<li>b</ol>", "4. a\n5. b"),
+        ("a<!-- b > c", "a"),
+        ("a<!-- x --> b <!-- c", "a b"),
     ],
 )
 def test_pages_read_as_shown(page, text):
     assert page_text(page) == text
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<!", '<a "', "</p "])
+def test_a_megabyte_of_broken_markup_takes_seconds(piece):
+    begun = time.monotonic()
+    page_text(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - begun < 10
+
+
+def test_a_long_conversation_keeps_every_turn(spark):
+    side = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant")
+    turns = spark.range(12_000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), side.alias("role"), F.repeat(F.lit("so it is "), F.lit(20)).alias("text"))
+    (got,) = chat_format.conversation_digests(turns).collect()
+    assert (got.n_turns, got.loss_chars) == (12_000, 6_000 * 180)
+
+
+def test_short_texts_that_share_a_phrase_stay_apart(spark):
+    texts = [f"all rights reserved by {a} {b}" for a in WORDS for b in WORDS]
+    got = near_duplicates(documents(spark, texts + texts[:9]), size=4, percent=85).collect()
+    assert all(r.component_id == r.doc_id % len(texts) for r in got)
+
+
 def test_conversations_can_be_read_back(spark):
     rng = random.Random(6)
     rows = [(1, 0, "system", "be brief")] + [(1, i, ("assistant", "user")[i % 2], prose(rng, 50)) for i in range(1, 12)]
@@ -250,6 +277,20 @@ def test_corpus_rows_without_an_id_or_label_stay_and_repeats_go(spark):
     assert [r.lang_pred for r in identify(docs, train(docs.where("false"))).collect()] == ["und"] * 5
 
 
+def test_corpus_stages_keep_columns_of_any_name_and_drop_unknown_languages(spark):
+    rng = random.Random(15)
+    notice = "Printed by the town office on paper"
+    bodies = [prose(rng, 60) for _ in range(8)]
+    rows = [(i, f"{b}\n{notice}", "aa", None, 7, "z", i) for i, b in enumerate(bodies)]
+    rows.append((8, "Щ漢字 " * 60, None, None, 7, "z", 8))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, row_key int, n_lines int, n_dropped string, _doc int")
+    kept = corpus_pipeline.keep_languages(spark, docs, "")
+    for stage in (corpus_pipeline.drop_boilerplate, corpus_pipeline.keep_originals):
+        kept = stage(spark, kept, "")
+    got = sorted(kept.select(docs.columns).collect())
+    assert [tuple(r) for r in got] == [(i, b, "aa", None, 7, "z", i) for i, b in enumerate(bodies)]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).where("false")
     bench = docs.select(F.col("doc_id").alias("item_id"), "text")
