@@ -1,10 +1,13 @@
 """Turn raw documents into token ids for language-model training.
 
-Documents without a recognisable language leave first. Then boilerplate lines
+Documents that read like no known language leave first. Then boilerplate lines
 go, one document of each group of near copies stays, documents that hold
 benchmark items leave, and the rest is encoded. Each stage's result is written
 to the shared folder of the cluster and read again by the next. Rows are told
-apart by a key of their own, as a doc_id may be missing or repeat.
+apart by a key of their own, as a doc_id may be missing or repeat. Nulls, empty
+texts and repeated rows are documents like others until a stage says otherwise,
+and an empty table passes through all stages as an empty one. Input columns may
+have any name.
 """
 
 from __future__ import annotations
@@ -14,55 +17,72 @@ from pyspark.sql import functions as F
 
 from brickwise.llm.decontaminate import benchmark_copies
 from brickwise.llm.jaccard_join import near_duplicates
-from brickwise.llm.language_mixture import UNDETERMINED, identify, train
+from brickwise.llm.language_mixture import identify, train
 from brickwise.llm.line_templates import without_recurring_lines
 from brickwise.llm.pieces import encode_documents
 from brickwise.session import scratch_path, stored
 from brickwise.sources.tables import table_path
 
-ROW = "row_key"
+#: Marks the column that holds the key of each row; a name alone could be an input column's.
+KEY_MARK = {"corpus_row_key": True}
+
+
+def _key(docs: DataFrame) -> str | None:
+    return next((f.name for f in docs.schema if f.metadata == KEY_MARK), None)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """The documents with a key for each row; stored when it is new, so that it stays the same."""
-    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus/keyed")
+    if _key(docs):
+        return docs
+    name = "row_key"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    key = F.monotonically_increasing_id().alias(name, metadata=KEY_MARK)
+    return stored(docs.select("*", key), "corpus/keyed")
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col(ROW).alias("doc_id"), "text")
+    return docs.select(F.col(_key(docs)).alias("doc_id"), "text")
+
+
+def _only(docs: DataFrame, found: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` whose key is a doc_id of ``found``, or is none with ``left_anti``."""
+    keys = found.select(F.col("doc_id").alias("found_key"))
+    return docs.join(keys, docs[_key(docs)] == keys["found_key"], how)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language; only texts without any letter have none.
+    """Documents that read like one of the languages learned from the labelled ones.
 
-    Without any labelled text to learn from, all documents with letters stay.
+    Null and empty texts leave, as do others without letters, and texts whose
+    letters follow no learned language. Without any labelled text to learn from,
+    all documents with letters stay.
     """
     docs = _keyed(docs)
     model = train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = identify(_by_row(docs), model).where(F.col("lang_pred") != UNDETERMINED)
-    return docs.join(known.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(*docs.columns)
+    return _only(docs, identify(_by_row(docs), model).where("known"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines whose template recurs across them."""
-    return without_recurring_lines(docs).select(*docs.columns)
+    """All documents, without lines whose template recurs across them; a null text stays null."""
+    plain = docs.toDF(*(c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)))
+    return without_recurring_lines(plain).select(*plain.columns).toDF(*docs.columns)
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first row of each group of near copies."""
+    """The first row of each group of near copies, repeated rows included; null and empty texts all stay."""
     docs = _keyed(docs)
-    first = near_duplicates(_by_row(docs), size=5, percent=80).where("doc_id = component_id")
-    return docs.join(first.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(*docs.columns)
+    return _only(docs, near_duplicates(_by_row(docs), size=5, percent=80).where("doc_id = component_id"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
     docs = _keyed(docs)
-    held = benchmark_copies(_by_row(docs), items).select(F.col("doc_id").alias(ROW)).distinct()
-    return docs.join(held, ROW, "left_anti").select(*docs.columns)
+    return _only(docs, benchmark_copies(_by_row(docs), items), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
