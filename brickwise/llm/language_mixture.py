@@ -128,6 +128,23 @@ def _mixtures(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.nd
     return shares, n, known
 
 
+def _has_letters(text: pa.Scalar) -> bool:
+    return any(map(str.isalpha, text.as_py() or ""))
+
+
+def in_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text ``identify`` calls known. Needs no shuffle."""
+    ship_package(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            text = batch.column("text")
+            _, words, known = _mixtures(model, text)
+            yield batch.filter(pa.array([bool(k and w and _has_letters(t)) for k, w, t in zip(known, words, text)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The languages of every whole text.
 
@@ -150,7 +167,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             shares, words, known = _mixtures(model, text)
             rows = []
             for i, share in enumerate(shares.tolist()):
-                if not names or not words[i] or not any(map(str.isalpha, text[i].as_py())):
+                if not names or not words[i] or not _has_letters(text[i]):
                     rows.append((UNDETERMINED, 0.0, [], [], False))
                     continue
                 kept = sorted((-s, name) for s, name in zip(share, names) if s > 1e-6)
