@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from brickwise.llm.decontaminate import benchmark_copies
 from brickwise.llm.jaccard_join import near_duplicates
-from brickwise.llm.language_mixture import identify, train
+from brickwise.llm.language_mixture import in_known_languages, train
 from brickwise.llm.line_templates import without_recurring_lines
 from brickwise.llm.pieces import encode_documents
 from brickwise.session import scratch_path, stored
@@ -31,15 +31,17 @@ def _key(docs: DataFrame) -> str | None:
     return next((f.name for f in docs.schema if f.metadata == KEY_MARK), None)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a key for each row; stored when it is new, so that it stays the same."""
-    if _key(docs):
-        return docs
+def _with_key(docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, which is fixed once they are written."""
     name = "row_key"
     while name in map(str.lower, docs.columns):
         name += "_"
     key = F.monotonically_increasing_id().alias(name, metadata=KEY_MARK)
-    return stored(docs.select("*", key), "corpus/keyed")
+    return docs.select("*", key)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs if _key(docs) else stored(_with_key(docs), "corpus/keyed")
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
@@ -59,11 +61,9 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     letters follow no learned language. Without any labelled text to learn from,
     all documents with letters stay.
     """
-    docs = _keyed(docs)
     model = train(docs)
-    if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return _only(docs, identify(_by_row(docs), model).where("known"))
+    kept = in_known_languages(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
+    return kept if _key(docs) else _with_key(kept)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
