@@ -12,7 +12,8 @@ first n - r + s tokens in fingerprint order two partners share s (``_indexed``
 sets the length); ordering those by the number of documents that have them,
 the first n - r + 1 and the slack between both partners' s must meet. Tokens
 that one document has alone come first in that order, so a document with
-enough of them has no partner and leaves at once.
+enough of them has no partner and leaves at once. So does a set too small to
+reach the threshold with any but an equal one.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ from brickwise.llm.shared_keys import shared_keys
 from brickwise.session import materialize, ship_package
 
 GROUP_TOKENS = 200_000
+GROUP_DOCS = 2_000
 LEAD_ROUNDS = 4
 _SLICE = 4096
+#: Sides of a pair of groups on which a document stands; both, where a group meets itself.
+_ONE, _TWO, _BOTH = range(3)
 
 
 def _needed(n, percent: int):
@@ -43,8 +47,13 @@ def _slack(n):
     return 1 + n // 10
 
 
+def _has_unequal_partners(n, percent: int):
+    """Whether a set of n tokens reaches the threshold with one that has a token more."""
+    return 100 * n >= percent * (n + 1)
+
+
 def _indexed(n, percent: int):
-    return np.minimum(n, n - _needed(n, percent) + _slack(n))
+    return np.where(_has_unequal_partners(n, percent), np.minimum(n, n - _needed(n, percent) + _slack(n)), 0)
 
 
 def token_sets(column: pa.Array, size: int, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -107,14 +116,14 @@ def _query_tokens(shared: DataFrame, classes: DataFrame, percent: int) -> DataFr
     return (
         per_set.join(classes, "set_id")
         .withColumn("wanted", wanted.cast("int"))
-        .where("wanted > 0")
+        .where((F.col("wanted") > 0) & _has_unequal_partners(n, percent))
         .select("set_id", "n_shingles", "doc_id", F.explode(F.slice("common", F.lit(1), F.col("wanted"))).alias("c"))
         .select("set_id", "n_shingles", "doc_id", F.col("c.key").alias("key"))
     )
 
 
 def _grouped(tokens: DataFrame) -> DataFrame:
-    """Rows (doc_id, grp): similar documents together, in groups of about GROUP_TOKENS tokens.
+    """Rows (doc_id, grp): similar documents together, in groups of about GROUP_TOKENS tokens or GROUP_DOCS documents.
 
     Documents follow the least document that a shared token leads to. After a few
     rounds, copies of copies are in one group too, and few groups have partners
@@ -124,7 +133,9 @@ def _grouped(tokens: DataFrame) -> DataFrame:
     for _ in range(LEAD_ROUNDS):
         lead = tokens.join(led.select("doc_id", "lead"), "doc_id").groupBy("key").agg(F.min("lead").alias("lead"))
         led = tokens.join(lead, "key").groupBy("doc_id", "n_shingles").agg(F.min("lead").alias("lead"))
-    cuts = led.groupBy("lead").agg(F.ceil(F.sum("n_shingles") / GROUP_TOKENS).alias("cuts"))
+    cuts = led.groupBy("lead").agg(
+        F.ceil(F.greatest(F.sum("n_shingles") / GROUP_TOKENS, F.count("*") / GROUP_DOCS)).alias("cuts")
+    )
     return led.join(cuts, "lead").select(
         "doc_id", F.struct("lead", F.pmod(F.xxhash64("doc_id"), F.col("cuts")).alias("cut")).alias("grp")
     )
@@ -132,12 +143,12 @@ def _grouped(tokens: DataFrame) -> DataFrame:
 
 def _links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Links (document, least linked document), enough to connect all that are linked across both sides."""
-    union = [np.unique(np.concatenate([s for s, x in zip(sets, side) if x == k] or [ids[:0]])) for k in (0, 1)]
+    union = [np.unique(np.concatenate([s for s, x in zip(sets, side) if x in (k, _BOTH)] or [ids[:0]])) for k in (_ONE, _TWO)]
     common = np.intersect1d(*union, assume_unique=True)
     within = [np.searchsorted(common, s[np.isin(s, common, assume_unique=True)]) for s in sets]
     size = np.array([len(s) for s in sets])
     able = np.flatnonzero(np.array([len(w) for w in within]) >= _needed(size, percent))
-    a, b = able[side[able] == 0], able[side[able] == 1]
+    a, b = able[side[able] != _TWO], able[side[able] != _ONE]
     if not len(a) or not len(b):
         return
     both = np.zeros((len(a), len(b)), np.float32)
@@ -180,11 +191,13 @@ def _compare(docs: DataFrame, groups: DataFrame, pairs: DataFrame, size: int, fo
     grp = groups.schema["grp"].dataType.simpleString()
     texts = docs.join(groups, "doc_id").select("doc_id", "grp", "text")
     members = materialize(texts.mapInArrow(read, f"doc_id long, grp {grp}, tokens binary"))
+    same = F.col("one") == F.col("two")
     sides = [
-        pairs.join(members.withColumnRenamed("grp", name), name).select(
-            "one", "two", "doc_id", "tokens", F.lit(k).alias("side")
+        of.join(members.withColumnRenamed("grp", name), name).select("one", "two", "doc_id", "tokens", side.alias("side"))
+        for of, name, side in (
+            (pairs, "one", F.when(same, _BOTH).otherwise(_ONE)),
+            (pairs.where(~same), "two", F.lit(_TWO)),
         )
-        for k, name in enumerate(("one", "two"))
     ]
     return sides[0].unionByName(sides[1]).groupBy("one", "two").applyInArrow(link, "a long, b long")
 
