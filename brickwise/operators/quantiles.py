@@ -16,18 +16,19 @@ from pyspark.sql.window import Window
 from brickwise.session import stored
 
 
-def exact_percentiles(rows: DataFrame, value: str, shares: list[float], key: str | None = None) -> DataFrame:
+def exact_percentiles(rows: DataFrame, value: str, shares: list[float], key: str | None = None, count: str | None = None) -> DataFrame:
     """Percentiles of ``value``, one row per ``key`` (or one in all), as the array ``quantiles``.
 
     The share p lies at position p * (n - 1) of the n sorted values, counted
     from 0, interpolated between neighbours. NULL values do not count; a key
-    without values, or an empty table, has no row. A NULL key is a key.
+    without values, or an empty table, has no row. A NULL key is a key. With
+    ``count``, a row stands for as many values as that column says.
     """
     group = F.col(key) if key else F.lit(0)
     counted = (
         rows.where(F.col(value).isNotNull())
         .groupBy(F.struct(group.alias("key")).alias("group"), F.col(value).cast("double").alias("value"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg((F.sum(count) if count else F.count(F.lit(1))).alias("n"))
     )
     ordered = stored(
         counted.repartitionByRange("group", "value").withColumn("part", F.spark_partition_id()), "percentiles"

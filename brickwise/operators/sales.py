@@ -1,4 +1,4 @@
-"""When listings are sold, and how soon buyers come back."""
+"""When listings are sold, how soon buyers come back, and whom unsold listings suit."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from brickwise.functions.text import utrim
+from brickwise.operators.quantiles import exact_percentiles
+from brickwise.session import stored
 
 
 def monthly_sales(sold: DataFrame, clients: DataFrame) -> DataFrame:
@@ -56,3 +58,44 @@ def repeat_purchases(segments: DataFrame, sold: DataFrame) -> DataFrame:
         F.median(F.date_diff("second_day", "first_day")).alias("median_days"),
         F.coalesce(F.sum("later").cast("double"), F.lit(0.0)).alias("later_investment"),
     )
+
+
+def price_ranges(sold: DataFrame, segments: DataFrame) -> DataFrame:
+    """Purchases and the middle half of prices, per segment and unit category as written.
+
+    Equal prices of a buyer are added up before buyers meet their segments, so the
+    largest buyer is no hot key.
+    """
+    prices = (
+        sold.where("sale_price_num IS NOT NULL")
+        .groupBy("client_ref", "unit_category", "sale_price_num")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    paid = stored(
+        prices.join(segments.select("client_id", "segment_name"), F.col("client_ref") == F.col("client_id"))
+        .groupBy(F.struct("segment_name", "unit_category").alias("market"), "sale_price_num")
+        .agg(F.sum("n").alias("n")),
+        "prices_paid",
+    )
+    purchases = paid.groupBy("market").agg(F.sum("n").alias("purchases"))
+    middle = exact_percentiles(paid, "sale_price_num", [0.25, 0.75], key="market", count="n")
+    return purchases.join(middle, "market").select(
+        "market.*", "purchases", F.col("quantiles")[0].alias("low"), F.col("quantiles")[1].alias("high")
+    )
+
+
+def inventory_match(listings: DataFrame, sold: DataFrame, segments: DataFrame) -> DataFrame:
+    """For every unsold listing with a price, the segments that usually pay as much for its kind of unit.
+
+    ``listings`` and ``sold`` hold cleaned listings. The latest row of a listing
+    counts; rows without a listing_id are listings of their own.
+    """
+    values = F.struct("line_no", "client_ref", "unit_category", "sale_price_num")
+    alone = F.when(F.col("listing_id").isNull(), F.col("line_no"))
+    current = listings.groupBy("listing_id", alone.alias("alone")).agg(F.max(values).alias("latest"))
+    inventory = current.select("listing_id", "latest.*").where("client_ref IS NULL AND sale_price_num IS NOT NULL")
+    ranges = price_ranges(sold, segments).withColumnRenamed("unit_category", "category")
+    suits = F.col("unit_category").eqNullSafe(F.col("category")) & F.col("sale_price_num").between(F.col("low"), F.col("high"))
+    return inventory.join(ranges, suits).select(
+        "line_no", "segment_name", "listing_id", "unit_category", "sale_price_num", "purchases", "low", "high"
+    )

@@ -229,6 +229,22 @@ SELECT segment_name, count(first_day) AS dated_buyers, count(second_day) AS repe
 FROM ({SEGMENTS_SQL}) AS s LEFT JOIN b ON s.client_id = b.client_ref GROUP BY segment_name
 """
 
+INVENTORY_MATCH_SQL = f"""
+WITH l AS ({PROPERTIES_CLEAN_SQL}),
+r AS (
+  SELECT s.segment_name, l.unit_category, count(*) AS purchases,
+    quantile_cont(CAST(l.sale_price_num AS DOUBLE), 0.25) AS low,
+    quantile_cont(CAST(l.sale_price_num AS DOUBLE), 0.75) AS high
+  FROM l JOIN ({SEGMENTS_SQL}) AS s ON l.client_ref = s.client_id
+  WHERE l.sale_price_num IS NOT NULL GROUP BY s.segment_name, l.unit_category
+)
+SELECT l.line_no, r.segment_name, l.listing_id, l.unit_category, l.sale_price_num, r.purchases, r.low, r.high
+FROM l JOIN r ON l.unit_category IS NOT DISTINCT FROM r.unit_category AND l.sale_price_num BETWEEN r.low AND r.high
+WHERE l.client_ref IS NULL AND (
+  l.listing_id IS NULL OR l.line_no IN (SELECT max(line_no) FROM listing_records GROUP BY listing_id)
+)
+"""
+
 
 # ------------------------------------------------------------ shared inputs
 
@@ -372,3 +388,10 @@ def repeat_purchases(spark: SparkSession, folder: str, as_of: _dt.date = config.
     """Per segment: how many buyers buy again, how soon, and what their later purchases bring."""
     sold = cleaning.properties_clean(cleaning.sold_listings(tables.listing_records(spark, folder)))
     return sales.repeat_purchases(stand_in_segments(spark, folder, as_of), sold)
+
+
+def inventory_match(spark: SparkSession, folder: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Unsold listings with the buyer segments that usually pay their price for their kind of unit."""
+    listings = tables.listing_records(spark, folder)
+    sold = cleaning.properties_clean(cleaning.sold_listings(listings))
+    return sales.inventory_match(cleaning.properties_clean(listings), sold, stand_in_segments(spark, folder, as_of))
