@@ -83,6 +83,14 @@ def test_silhouette_matches_brute_force(spark, seed):
     assert math.isclose(got, expected, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_silhouette_counts_each_row_of_a_repeated_or_missing_id(spark):
+    z, slots, labels, sizes = _random_case(15, 40, 3)
+    x = np.stack([_dense(zi, si, sizes) for zi, si in zip(z, slots)])
+    df = _labelled(spark, z, slots, labels).withColumn("client_id", F.when(F.col("idx") > 9, "B").when(F.col("idx") > 4, "C"))
+    got = clustering.silhouette(df, block_rows=8).first()["silhouette"]
+    assert math.isclose(got, _brute_silhouette(x, labels), rel_tol=1e-9)
+
+
 def test_silhouette_one_cluster_is_null(spark):
     z, slots, _, _ = _random_case(4, 10, 1)
     got = clustering.silhouette(_labelled(spark, z, slots, [0] * 10)).first()["silhouette"]
