@@ -35,7 +35,6 @@ PROPOSALS = {
     "phone": r"(?<![0-9])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,24}+",
 }
 
-SAMPLE_DOCUMENTS = 20_000
 PRECISION = 0.98
 _AROUND = 12
 
@@ -138,19 +137,17 @@ class SpanJudge:
         return 1 / (1 + F.exp(-2 * margin)) >= self.threshold
 
 
-def train_judge(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, precision: float = PRECISION) -> SpanJudge | None:
-    """Fit the trees on the proposals of about ``sample`` documents, labelled by the fixed formats.
+def train_judge(docs: DataFrame, precision: float = PRECISION) -> SpanJudge | None:
+    """Fit the trees on the proposals of all documents, labelled by the fixed formats.
 
     A proposal is positive if it overlaps a span that passed all checks. Half of
     the proposals fit the trees; the other half finds the least probability from
     which at least ``precision`` of them are positive. Returns None if either
     half has no such examples.
     """
-    n = docs.count()
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, -(-n // sample)))) == 0
     text = F.col("text")
     valid = F.concat(*(_fixed(text, k) for k in KINDS))
-    spans = docs.where(share).select("doc_id", "text", valid.alias("valid"), F.explode(_proposed(text)).alias("s"))
+    spans = docs.select("doc_id", "text", valid.alias("valid"), F.explode(_proposed(text)).alias("s"))
     hit = F.exists("valid", lambda v: (v.start < F.col("s.end")) & (v.end > F.col("s.start")))
     rows = spans.select(
         F.when(hit, 1.0).otherwise(0.0).alias("label"),

@@ -226,6 +226,14 @@ def test_personal_data_formats_and_judged_spans(spark):
     assert Counter(r.n_phone for r in listed) == {1: 585, 0: 15}
 
 
+def test_judge_learns_from_every_document(spark):
+    # Made-up numbers, all in documents whose ids have the same remainder under a hash.
+    called = F.concat(F.when(F.col("doc_id") % 3 == 0, "total 49 30 ").otherwise("call: +49 30 "), (F.col("doc_id") + 10**6).cast("string"))
+    rare = (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1) & (F.col("doc_id") < 600)
+    docs = spark.range(20_050).withColumnRenamed("id", "doc_id").withColumn("text", F.when(rare, called).otherwise("nothing here"))
+    assert personal_data.train_judge(docs) is not None
+
+
 def test_recurring_lines_go_and_copied_documents_stay(spark):
     rng = random.Random(8)
     notice = "Printed by order {} of the town office"
