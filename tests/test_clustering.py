@@ -237,3 +237,14 @@ def test_fits_made_together_equal_fits_made_alone(spark):
     centres = sorted(np.round(c).tolist() for c in alone.clusterCenters())
     assert centres == [[0, 0], [0, 7], [7, 0]]
     assert together[2].getK() == 2
+
+
+def test_starts_settled_over_group_means_end_at_the_rows_own_means(spark):
+    rng = np.random.default_rng(16)
+    x = np.vstack([rng.normal(loc=c, size=(150, 2)) for c in ((0, 0), (7, 0), (0, 7))])
+    x = np.column_stack([x, rng.integers(0, 2, (len(x), 9))])
+    df = spark.createDataFrame([(f"B{i:03d}", Vectors.dense(v.tolist())) for i, v in enumerate(x)], ["client_id", "features"])
+    centres = np.array(kmeans.fit_all(df, {3: 6}, many_rows=100)[3].clusterCenters())
+    nearest = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose(centres, [x[nearest == c].mean(axis=0) for c in range(3)])
+    assert np.allclose(centres, np.array(kmeans.fit_all(df, {3: 6})[3].clusterCenters()))
