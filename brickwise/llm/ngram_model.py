@@ -56,9 +56,9 @@ _BLOCK_SCHEMA = pa.schema(
         ("uses", pa.binary()),
     ]
 )
-_PIECE = "shard long, block long, grams binary, figures binary"
+_PIECE = "shard long, block long, grams binary, figures array<binary>"
 _SCORES = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-_ANSWER = "shard long, block long, figures binary, sums array<long>"
+_ANSWER = "shard long, block long, figures array<binary>, sums array<long>"
 
 
 @dataclass
@@ -164,9 +164,11 @@ class Block:
     def answers(self, n: int) -> np.ndarray:
         """Figures of the n-grams over all blocks, and in a last line whether this block owns them."""
         order, _ = self.shards[n].sort(self.orders[n - 1].prints)
-        parts = [unpack(a["figures"]).astype(np.int64).reshape(OCCURS + 2, -1) for a in self.row[f"answers_{n}"]]
-        totals = np.empty((OCCURS + 2, len(order)), np.int64)
-        totals[:, order] = np.concatenate(parts, axis=1)
+        totals = np.zeros((OCCURS + 2, len(order)), np.int64)
+        for total, parts in zip(totals, zip(*(a["figures"] for a in self.row[f"answers_{n}"]))):
+            found = np.concatenate([unpack(p) for p in parts])
+            if found.any():
+                total[order] = found
         return totals
 
     def figures(self, n: int) -> np.ndarray:
@@ -195,10 +197,10 @@ def _pieces(blocks: DataFrame, n: int, shards: dict[int, Shards]) -> DataFrame:
         for row in _rows(batches):
             block = Block(row, shards)
             order, prints = shards[n].sort(block.orders[n - 1].prints)
-            figures, cuts = block.figures(n)[:, order], shards[n].cuts(prints)
+            figures, cuts = [line[order] if line.any() else line for line in block.figures(n)], shards[n].cuts(prints)
             for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if a < b:
-                    columns = [shard], [row["block"]], [pack_sorted(prints[a:b])], [pack(figures[:, a:b].ravel())]
+                    columns = [shard], [row["block"]], [pack_sorted(prints[a:b])], [[pack(line[a:b]) for line in figures]]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shard", "block", "grams", "figures"])
 
     return blocks.mapInArrow(report, _PIECE)
@@ -224,18 +226,23 @@ def _answer(pieces: pa.Table) -> pa.Table:
     """Add up one shard, and answer each block."""
     shard, blocks = pieces["shard"][0].as_py(), pieces["block"].to_pylist()
     asked = [unpack_sorted(g.as_py()) for g in pieces["grams"]]
-    figures = np.concatenate([unpack(f.as_py()).astype(np.int64).reshape(OCCURS + 1, -1) for f in pieces["figures"]], axis=1)
+    figures = [np.concatenate([unpack(f) for f in line]).astype(np.int64) for line in zip(*pieces["figures"].to_pylist())]
     every = np.concatenate(asked)
-    known = figures.any(axis=0)
+    used = [i for i, line in enumerate(figures) if line.any()]
+    known = np.zeros(len(every), bool)
+    for i in used:
+        known |= figures[i] > 0
     grams, place = np.unique(every[known], return_inverse=True)
-    totals = np.stack([np.bincount(place, weights=line[known], minlength=len(grams)) for line in figures]).astype(np.int64)
+    totals = np.zeros((OCCURS + 1, len(grams)), np.int64)
+    for i in used:
+        totals[i] = np.bincount(place, weights=figures[i][known], minlength=len(grams))
     counted = np.flatnonzero(figures[COUNT])
     owned = np.zeros(len(every), np.int64)
     owned[counted[np.unique(every[counted], return_index=True)[1]]] = 1
     del every, figures, known, place, counted
     count, occurs = totals[COUNT], totals[OCCURS]
     sums = [*(int((count == i).sum()) for i in range(1, 5)), int((count > 0).sum()), int(count.sum()), int((occurs > 0).sum()), int(occurs.sum())]
-    grams, totals = _mapped(grams), _mapped(totals)
+    grams, totals = _mapped(grams), {i: _mapped(totals[i]) for i in used}
 
     answers, start = [], 0
     for prints in asked:
@@ -243,15 +250,16 @@ def _answer(pieces: pa.Table) -> pa.Table:
         found = at < len(grams)
         found[found] = grams[at[found]] == prints[found]
         answer = np.zeros((OCCURS + 2, len(prints)), np.int64)
-        answer[:-1, found] = totals[:, at[found]]
+        for i, total in totals.items():
+            answer[i, found] = total[at[found]]
         answer[-1] = owned[start : start + len(prints)]
-        answers.append(pack(answer.ravel()))
+        answers.append([pack(line) for line in answer])
         start += len(prints)
     return pa.table(
         {
             "shard": pa.array([shard] * (len(blocks) + 1), pa.int64()),
             "block": pa.array([*blocks, None], pa.int64()),
-            "figures": pa.array([*answers, None], pa.binary()),
+            "figures": pa.array([*answers, None], pa.list_(pa.binary())),
             "sums": pa.array([None] * len(blocks) + [sums], pa.list_(pa.int64())),
         }
     )

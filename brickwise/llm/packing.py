@@ -7,14 +7,22 @@ import pyarrow as pa
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress integers, leading zero bytes first."""
-    planes = np.ascontiguousarray(values).astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+    """Compress integers byte place by byte place, without the leading places that are zero in all of them."""
+    values = np.ascontiguousarray(values).astype(np.uint64)
+    digits, width = values.view(np.uint8).reshape(-1, 8), (int(values.max(initial=0)).bit_length() + 7) // 8
+    planes = np.empty((width, len(digits)), np.uint8)
+    for place in range(width):
+        planes[place] = digits[:, place]
+    return len(digits).to_bytes(8, "little") + bytes([width]) + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    size, width = int.from_bytes(data[:8], "little"), data[8]
+    values = np.zeros(size, np.uint64)
+    planes = np.frombuffer(pa.decompress(data[9:], size * width, codec="zstd"), np.uint8).reshape(width, size)
+    for place in range(width):
+        values.view(np.uint8).reshape(-1, 8)[:, place] = planes[place]
+    return values
 
 
 def pack_sorted(values: np.ndarray) -> bytes:

@@ -9,9 +9,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from brickwise.llm import ngram_model, prefix_trie
+from brickwise.llm import ngram_model, packing, prefix_trie
 from brickwise.llm.filter_audit import counters, order_effects, start_counting
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -114,6 +115,16 @@ def brute_scores(docs, order):
     return result
 
 
+@pytest.mark.parametrize("largest, places", [(0, 0), (255, 1), (256, 2), (2**64 - 1, 8)])
+def test_packing_handles_only_the_bytes_that_values_need(monkeypatch, largest, places):
+    compress, sizes = packing.pa.compress, []
+    monkeypatch.setattr(packing.pa, "compress", lambda data, **how: sizes.append(memoryview(data).nbytes) or compress(data, **how))
+    values = np.array([0, largest, largest // 3], np.uint64)
+    assert packing.unpack(packing.pack(values)).tolist() == values.tolist()
+    assert sizes == [3 * places]
+    assert packing.unpack(packing.pack(values[:0])).tolist() == []
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_match_brute_force(spark, monkeypatch, order):
     """Over several blocks and shards; one block has a text longer than it."""
