@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -77,27 +79,26 @@ def orphan_purchases(properties: DataFrame, clients: DataFrame) -> DataFrame:
 def column_quality(rows: DataFrame, source: str, columns: list[str]) -> DataFrame:
     """Per text column: all rows, missing ones, unreadable ones and distinct values that are present.
 
-    Every value is judged once however often it occurs: the rows are counted
-    per column and value first. A column of an empty table has a row of zeros.
+    Every value is judged once however often it occurs. The columns are counted
+    one by one, so a task holds the different values of one column only. A column
+    of an empty table has a row of zeros.
     """
-    values = rows.unpivot([], columns, "column_name", "value").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    unreadable = F.lit(False)
-    for column, failed in UNREADABLE.items():
-        unreadable = F.when(F.col("column_name") == column, failed("value")).otherwise(unreadable)
-    present = F.coalesce(utrim("value") != "", F.lit(False))
-    found = values.select("column_name", "n", present.alias("present"), (present & unreadable).alias("unreadable"))
-    counts = found.groupBy("column_name").agg(
-        F.sum("n").alias("raw_rows"),
-        F.sum(F.when(~F.col("present"), F.col("n"))).alias("missing"),
-        F.sum(F.when(F.col("unreadable"), F.col("n"))).alias("unreadable"),
-        F.count_if("present").alias("distinct_values"),
-    )
-    listed = rows.sparkSession.createDataFrame([(source, c) for c in columns], "source string, column_name string")
-    return listed.join(counts, "column_name", "left").select(
-        "source",
-        "column_name",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("raw_rows", "missing", "unreadable", "distinct_values")],
-    )
+
+    def quality(column: str) -> DataFrame:
+        values = rows.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        present = F.coalesce(utrim("value") != "", F.lit(False))
+        failed = UNREADABLE[column]("value") if column in UNREADABLE else F.lit(False)
+        found = values.select("n", present.alias("present"), (present & failed).alias("unreadable"))
+        counts = {
+            "raw_rows": F.sum("n"),
+            "missing": F.sum(F.when(~F.col("present"), F.col("n"))),
+            "unreadable": F.sum(F.when(F.col("unreadable"), F.col("n"))),
+            "distinct_values": F.count_if("present"),
+        }
+        totals = found.agg(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(name) for name, c in counts.items()])
+        return totals.select(F.lit(source).alias("source"), F.lit(column).alias("column_name"), *counts)
+
+    return reduce(DataFrame.unionByName, [quality(c) for c in columns])
 
 
 def relist_history(listings: DataFrame) -> DataFrame:
