@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from brickwise import config
 from brickwise.operators import clustering, kmeans, ward
+from brickwise.operators.silhouette import Block, distance_sums
 
 N_NUM = len(config.NUMERIC_FEATURES)
 
@@ -91,6 +92,23 @@ def test_silhouette_counts_each_row_of_a_repeated_or_missing_id(spark):
     assert math.isclose(got, _brute_silhouette(x, labels), rel_tol=1e-9)
 
 
+def test_distance_sums_of_long_and_short_runs_of_labels():
+    rng = np.random.default_rng(16)
+    sizes, width = (3, 200), 5
+    blocks, dense = [], []
+    for n in (170, 90):
+        z, slots = rng.normal(size=(n, 2)), np.stack([rng.integers(-1, s, size=n) for s in sizes], axis=1).astype(np.int32)
+        # Two labellings, of two and of three clusters.
+        labels = np.stack([(np.arange(n) >= 3).astype(int), 2 + np.arange(n) * 3 // n], axis=1)
+        blocks.append(Block(z, slots, labels))
+        dense.append(np.stack([_dense(zi, si, sizes) for zi, si in zip(z, slots)]))
+    apart = np.sqrt(((dense[0][:, None] - dense[1][None]) ** 2).sum(axis=2))
+    member = [(block.labels[:, :, None] == np.arange(width)).any(axis=1).astype(float) for block in blocks]
+    to_two, to_one = distance_sums(*blocks, width)
+    assert np.allclose(to_two, apart @ member[1], rtol=1e-12)
+    assert np.allclose(to_one, apart.T @ member[0], rtol=1e-12)
+
+
 def test_silhouette_one_cluster_is_null(spark):
     z, slots, _, _ = _random_case(4, 10, 1)
     got = clustering.silhouette(_labelled(spark, z, slots, [0] * 10)).first()["silhouette"]
